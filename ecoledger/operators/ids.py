@@ -62,3 +62,45 @@ def assign_dense_ids(
         .withColumn(id_column, (F.lit(int(start)) + F.col("_offset") + F.col("_rank")).cast("long"))
         .drop("_bucket", "_rank", "_offset")
     )
+
+
+def running_total(
+    rows: DataFrame,
+    order_by: list[str],
+    weight: str,
+    out: str = "running_total",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Exclusive running sum of ``weight`` in ``order_by`` order (0 for the first row).
+
+    Same bucketing as assign_dense_ids: each bucket is summed in parallel and
+    shifted by the total of the buckets before it.
+    """
+    lead = order_by[0]
+    bucketed = rows.withColumn("_bucket", F.expr(f"`{lead}` div {int(bucket_width)}"))
+    within = bucketed.withColumn(
+        "_within",
+        F.coalesce(
+            F.sum(weight).over(
+                Window.partitionBy("_bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    )
+    offsets = (
+        bucketed.groupBy("_bucket")
+        .agg(F.sum(weight).alias("_size"))
+        .withColumn(
+            "_offset",
+            F.coalesce(
+                F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ),
+        )
+        .select("_bucket", "_offset")
+    )
+    return (
+        within.join(offsets, "_bucket")
+        .withColumn(out, (F.col("_offset") + F.col("_within")).cast("long"))
+        .drop("_bucket", "_within", "_offset")
+    )
