@@ -48,3 +48,30 @@ def extract_species_html_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_region_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, _ = html_pages.extract_anomaly_html(read_table(spark, data_dir, "landed_pages"))
     return union_region_series(accepted)
+
+
+SNAPSHOTS = {
+    "forecasts": ("forecast_payloads", "payload_id"),
+    "anomalies": ("anomaly_series", "seq"),
+    "species": ("species_assessments", "seq"),
+}
+
+
+def write_snapshots(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Write the three JSON snapshots under ``root`` and return their records as read back."""
+    from functools import reduce
+
+    from ecoledger.sinks.json_snapshots import read_snapshot_records, write_snapshot
+
+    parts = []
+    for snapshot, (table, key) in SNAPSHOTS.items():
+        path = f"{root}/{snapshot}"
+        write_snapshot(read_table(spark, data_dir, table), path)
+        parts.append(read_snapshot_records(spark, snapshot, path, key))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def sink_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ecoledger.session import new_run_dir
+
+    return write_snapshots(spark, data_dir, new_run_dir(spark, "json-snapshots"))

@@ -76,7 +76,7 @@ def read_forecast_cache(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql.utils import AnalysisException
 
     try:
-        text = spark.read.option("wholetext", "true").text(path)
+        text = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
     except AnalysisException:
         return spark.createDataFrame(
             [],
