@@ -363,3 +363,84 @@ FROM forecast_payloads p JOIN locations l ON p.provider_key = l.provider_key
 """
 
 PAYLOAD_KEY_SQL = "SELECT payload_id, provider_key || '_' || CAST(days AS VARCHAR) AS payload_key FROM forecast_payloads"
+
+
+# Day records of usable responses, in SQL, shared by the checks below.
+_RECORDS_SQL = """
+WITH ok AS (
+  SELECT payload_id, provider_key, days, json_extract(body, '$.DailyForecasts') AS daily
+  FROM forecast_payloads
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(json_extract(body, '$.DailyForecasts')) = 'ARRAY'),
+rec AS (
+  SELECT payload_id, provider_key, days, CAST(i AS INTEGER) AS position, json_extract(daily, '$[' || i || ']') AS d
+  FROM ok, range(0, 5) t(i) WHERE i < json_array_length(daily)),
+flat AS (
+  SELECT payload_id, provider_key, days, position, json_extract_string(d, '$.Date') AS date_text,
+         CASE WHEN regexp_matches(substr(json_extract_string(d, '$.Date'), 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN TRY_CAST(substr(json_extract_string(d, '$.Date'), 1, 10) AS DATE) END AS date,
+         TRY_CAST(json_extract(d, '$.Temperature.Maximum.Value') AS DOUBLE) AS temperature,
+         TRY_CAST(json_extract(d, '$.Temperature.Minimum.Value') AS DOUBLE) AS min_temp,
+         TRY_CAST(json_extract(d, '$.Day.HasPrecipitation') AS BOOLEAN) AS has_precipitation,
+         TRY_CAST(json_extract(d, '$.Day.Wind.Speed.Value') AS DOUBLE) AS wind
+  FROM rec)
+"""
+
+FLATTEN_FORECAST_SQL = _RECORDS_SQL + """
+SELECT payload_id, position, provider_key, date, temperature, 50.0::DOUBLE AS humidity,
+       CASE WHEN has_precipitation THEN 50.0 ELSE 0.0 END::DOUBLE AS precipitation, coalesce(wind, 0.0) AS wind_speed
+FROM flat
+"""
+
+UNWRAP_FORECAST_PAYLOAD_SQL = _RECORDS_SQL + """
+SELECT payload_id, position, date_text, temperature AS max_temp, min_temp, has_precipitation, wind AS wind_speed FROM flat
+"""
+
+LOCAL_DATE_SQL = _RECORDS_SQL + "SELECT payload_id, position, date_text, date AS local_date FROM flat"
+
+PRECIPITATION_SCORE_SQL = _RECORDS_SQL + """
+SELECT payload_id, position, CASE WHEN has_precipitation THEN 50.0 ELSE 0.0 END::DOUBLE AS precipitation FROM flat
+"""
+
+NESTED_VALUE_OR_DEFAULT_SQL = _RECORDS_SQL + "SELECT payload_id, position, coalesce(wind, 0.0) AS wind_speed FROM flat"
+
+_CONFORMED_SQL = _RECORDS_SQL + """,
+conf AS (
+  SELECT f.payload_id, f.position, l.location_id, f.date, f.temperature,
+         CASE WHEN f.has_precipitation THEN 50.0 ELSE 0.0 END::DOUBLE AS precipitation, coalesce(f.wind, 0.0) AS wind_speed
+  FROM flat f JOIN locations l ON f.provider_key = l.provider_key WHERE f.days = 5),
+win AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location_id, date ORDER BY payload_id, position) AS rn
+                 FROM conf WHERE date IS NOT NULL) WHERE rn = 1)
+"""
+
+DEDUPE_FIRST_WINS_SQL = _CONFORMED_SQL + "SELECT location_id, date, payload_id, position, temperature FROM win"
+
+LOAD_WEATHER_SQL = _CONFORMED_SQL + """
+SELECT location_id, date, temperature, 50.0::DOUBLE AS humidity, precipitation, wind_speed,
+       NOT EXISTS (SELECT 1 FROM weather w WHERE w.location_id = win.location_id AND w.date = win.date) AS new_weather,
+       NOT EXISTS (SELECT 1 FROM weather_details d WHERE d.location_id = win.location_id AND d.date = win.date) AS new_details
+FROM win
+WHERE NOT EXISTS (SELECT 1 FROM weather w WHERE w.location_id = win.location_id AND w.date = win.date)
+   OR NOT EXISTS (SELECT 1 FROM weather_details d WHERE d.location_id = win.location_id AND d.date = win.date)
+"""
+
+ASSIGN_SURROGATE_IDS_SQL = _CONFORMED_SQL + """
+SELECT location_id, date,
+       (SELECT coalesce(max(weather_id), 0) FROM weather) + row_number() OVER (ORDER BY payload_id, position, location_id) AS weather_id
+FROM win
+WHERE NOT EXISTS (SELECT 1 FROM weather w WHERE w.location_id = win.location_id AND w.date = win.date)
+"""
+
+ANTI_JOIN_EXISTING_SQL = _RECORDS_SQL + """
+SELECT f.payload_id, f.position, l.location_id, f.date
+FROM flat f JOIN locations l ON f.provider_key = l.provider_key
+WHERE NOT EXISTS (SELECT 1 FROM weather w WHERE w.location_id = l.location_id AND w.date = f.date)
+"""
+
+PENDING_FETCH_WORKLIST_SQL = _RECORDS_SQL + """
+SELECT location_id, provider_key, provider_key || '_5' AS payload_key FROM locations l
+WHERE provider_key IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ok WHERE ok.provider_key = l.provider_key AND ok.days = 5)
+ORDER BY location_id LIMIT 5
+"""
