@@ -282,3 +282,85 @@ def status_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "red_list_name", "red_list_category"
     )
     return status_matrix(counts)
+
+DEDUPE_LAST_WINS_SQL = """
+SELECT scientific_name, min(seq) AS first_seq, max(seq) AS last_seq,
+       arg_max_null(common_name, seq) AS common_name, arg_max_null(population_trend, seq) AS population_trend,
+       arg_max_null(red_list_category, seq) AS red_list_category, arg_max_null(assessment_scopes, seq) AS assessment_scopes
+FROM species_assessments GROUP BY scientific_name
+"""
+
+NORMALISE_SCOPE_SQL = """
+SELECT seq, replace(lower(CASE WHEN strpos(assessment_scopes, ', ') = 0 THEN assessment_scopes
+                                ELSE substr(assessment_scopes, 1, strpos(assessment_scopes, ', ') - 1) END), ' ', '') AS norm
+FROM species_assessments
+"""
+
+CLASSIFY_REGION_SQL = """
+WITH s AS (SELECT seq, CASE WHEN strpos(assessment_scopes, ', ') = 0 THEN assessment_scopes
+                            ELSE substr(assessment_scopes, 1, strpos(assessment_scopes, ', ') - 1) END AS scope
+           FROM species_assessments),
+n AS (SELECT seq, scope, replace(lower(scope), ' ', '') AS norm FROM s)
+SELECT seq, scope, CAST(CASE WHEN norm IS NULL THEN 0 WHEN contains(norm, 'globe') THEN 0 WHEN contains(norm, 'africa') THEN 1
+                             WHEN contains(norm, 'europe') THEN 2 WHEN contains(norm, 'gulfofamerica') THEN 3 ELSE 0 END AS BIGINT) AS geo_key
+FROM n
+"""
+
+ENCODE_WITH_DEFAULT_SQL = """
+SELECT seq,
+       CAST(coalesce(list_position(['Unknown','Stable','Decreasing','Increasing'], population_trend) - 1, 0) AS BIGINT) AS population_status_key,
+       CAST(coalesce(list_position(['Not Evaluated','Data Deficient','Least Concern','Near Threatened','Vulnerable','Endangered',
+                                    'Critically Endangered','Extinct in the Wild','Extinct'], red_list_category) - 1, 0) AS BIGINT) AS red_list_key
+FROM species_assessments
+"""
+
+FILTER_MIN_CATEGORY_SQL = """
+WITH e AS (SELECT scientific_name, min(seq) AS first_seq, arg_max_null(red_list_category, seq) AS red_list_category
+           FROM species_assessments GROUP BY scientific_name),
+k AS (SELECT row_number() OVER (ORDER BY first_seq) AS id, scientific_name AS species,
+             CAST(coalesce(list_position(['Not Evaluated','Data Deficient','Least Concern','Near Threatened','Vulnerable',
+                  'Endangered','Critically Endangered','Extinct in the Wild','Extinct'], red_list_category) - 1, 0) AS BIGINT) AS red_list_key
+      FROM e)
+SELECT id, species, red_list_key FROM k WHERE red_list_key >= 2
+"""
+
+STATUS_MATRIX_SQL = _ENTRIES_SQL + """,
+counts AS (
+  SELECT ['globe','africa','europe','gulfOfAmerica'][geo_key + 1] AS region,
+         ['Not Evaluated','Data Deficient','Least Concern','Near Threatened','Vulnerable','Endangered',
+          'Critically Endangered','Extinct in the Wild','Extinct'][red_list_key + 1] AS red_list_category,
+         count(*) AS species_count
+  FROM g WHERE red_list_key >= 2 GROUP BY ALL)
+SELECT region,
+  coalesce(max(species_count) FILTER (WHERE red_list_category = 'Least Concern'), 0) AS least_concern,
+  coalesce(max(species_count) FILTER (WHERE red_list_category = 'Near Threatened'), 0) AS near_threatened,
+  coalesce(max(species_count) FILTER (WHERE red_list_category = 'Vulnerable'), 0) AS vulnerable,
+  coalesce(max(species_count) FILTER (WHERE red_list_category = 'Endangered'), 0) AS endangered,
+  coalesce(max(species_count) FILTER (WHERE red_list_category = 'Critically Endangered'), 0) AS critically_endangered,
+  coalesce(max(species_count) FILTER (WHERE red_list_category = 'Extinct in the Wild'), 0) AS extinct_in_the_wild,
+  coalesce(max(species_count) FILTER (WHERE red_list_category = 'Extinct'), 0) AS extinct
+FROM counts GROUP BY region
+"""
+
+CONTAINS_TEXT_SQL = """
+WITH s AS (SELECT DISTINCT CASE WHEN strpos(assessment_scopes, ', ') = 0 THEN assessment_scopes
+                                ELSE substr(assessment_scopes, 1, strpos(assessment_scopes, ', ') - 1) END AS scope
+           FROM species_assessments WHERE assessment_scopes IS NOT NULL)
+SELECT s.scope, l.location_id FROM s JOIN locations l ON contains(l.city_name, s.scope)
+"""
+
+RESOLVE_ASSESSMENT_LOCATIONS_SQL = """
+WITH a(scope, region) AS (VALUES ('Global','globe'), ('Africa','africa'), ('Northern Africa','africa'),
+        ('Western Africa','africa'), ('Pan-Africa','africa'), ('Mediterranean','africa'),
+        ('Gulf of America','gulfOfAmerica'), ('Europe','europe')),
+s AS (SELECT seq, CASE WHEN strpos(assessment_scopes, ', ') = 0 THEN assessment_scopes
+                       ELSE substr(assessment_scopes, 1, strpos(assessment_scopes, ', ') - 1) END AS scope
+      FROM species_assessments),
+m AS (SELECT DISTINCT region, location_id FROM region_members),
+by_alias AS (SELECT s.seq, s.scope, m.location_id, 'alias' AS matched_by FROM s JOIN a ON s.scope = a.scope JOIN m ON a.region = m.region),
+by_name AS (SELECT s.seq, s.scope, (SELECT min(location_id) FROM locations l WHERE contains(l.city_name, s.scope)) AS location_id, 'name' AS matched_by
+            FROM s WHERE s.scope IS NOT NULL AND s.seq NOT IN (SELECT seq FROM by_alias)),
+found AS (SELECT * FROM by_alias UNION ALL SELECT * FROM by_name WHERE location_id IS NOT NULL)
+SELECT * FROM found
+UNION ALL SELECT seq, scope, NULL, 'none' FROM s WHERE seq NOT IN (SELECT seq FROM found)
+"""

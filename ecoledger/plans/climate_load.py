@@ -224,3 +224,28 @@ LOOKUP_REGION_ID_SQL = """
 SELECT seq, region, CAST(list_position(['globe','africa','europe','gulfofamerica'], lower(region)) - 1 AS BIGINT) AS region_id
 FROM anomaly_series
 """
+
+NEXT_OFFSET_BATCH_SQL = "SELECT seq, region, year, anomaly FROM anomaly_series WHERE seq >= 0 AND seq < 25"
+
+LOAD_CLIMATE_SQL = """
+WITH c AS (""" + CAST_ANOMALY_SQL + """),
+f AS (SELECT c.seq, c.region, c.year, c.anomaly, m.location_id
+      FROM c JOIN (SELECT DISTINCT region, location_id FROM region_members) m ON c.region = m.region WHERE NOT c.rejected),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY region, year, location_id ORDER BY seq) AS rn FROM f) WHERE rn = 1)
+SELECT region, year, anomaly AS temp_anomaly, location_id, seq FROM w
+WHERE NOT EXISTS (SELECT 1 FROM climate k WHERE k.region = w.region AND k.year = w.year AND k.location_id = w.location_id)
+"""
+
+CAP_WHOLE_RECORDS_SQL = """
+WITH l AS (""" + LOAD_CLIMATE_SQL + """),
+per AS (SELECT seq, count(*) AS n FROM l GROUP BY seq),
+run AS (SELECT seq, coalesce(sum(n) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM per)
+SELECT l.* FROM l JOIN run ON l.seq = run.seq WHERE run.before < 25
+"""
+
+LOAD_ANOMALIES_BY_OFFSET_SQL = """
+WITH c AS (""" + CAST_ANOMALY_SQL + """)
+SELECT seq + 1 AS id, CAST(list_position(['globe','africa','europe','gulfofamerica'], lower(region)) - 1 AS BIGINT) AS region_id,
+       year, anomaly
+FROM c WHERE seq >= 0 AND seq < 25 AND NOT rejected
+"""

@@ -176,3 +176,38 @@ def drain_offset_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain_offset_loads(
         spark, store, read_table(spark, data_dir, "anomaly_series"), read_table(spark, data_dir, "species_assessments")
     )
+
+
+_SPECIES_ROWS_SQL = """
+WITH r AS (""" + asm.RESOLVE_ASSESSMENT_LOCATIONS_SQL + """),
+rows AS (SELECT r.seq, r.location_id, a.common_name, a.population_trend AS population_status, a.red_list_category
+         FROM r JOIN species_assessments a ON r.seq = a.seq WHERE r.location_id IS NOT NULL),
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY common_name, location_id ORDER BY seq) AS rn
+                       FROM rows WHERE common_name IS NOT NULL) WHERE rn = 1
+        UNION ALL SELECT *, 1 FROM rows WHERE common_name IS NULL),
+new AS (SELECT seq, location_id, common_name, population_status, red_list_category FROM win
+        WHERE NOT EXISTS (SELECT 1 FROM species s WHERE s.common_name = win.common_name AND s.location_id = win.location_id))
+"""
+
+LOAD_SPECIES_LOCATIONS_SQL = _SPECIES_ROWS_SQL + "SELECT * FROM new"
+
+CAP_NEW_ROWS_SQL = _SPECIES_ROWS_SQL + "SELECT * FROM new ORDER BY seq, location_id LIMIT 25"
+
+LOAD_SPECIES_BY_OFFSET_SQL = """
+WITH e AS (
+  SELECT scientific_name, min(seq) AS first_seq, arg_max_null(common_name, seq) AS common_name,
+         arg_max_null(population_trend, seq) AS population_trend, arg_max_null(red_list_category, seq) AS red_list_category,
+         arg_max_null(assessment_scopes, seq) AS assessment_scopes
+  FROM species_assessments GROUP BY scientific_name),
+p AS (SELECT row_number() OVER (ORDER BY first_seq) AS id, *,
+             replace(lower(CASE WHEN strpos(assessment_scopes, ', ') = 0 THEN assessment_scopes
+                                ELSE substr(assessment_scopes, 1, strpos(assessment_scopes, ', ') - 1) END), ' ', '') AS norm
+      FROM e)
+SELECT id, scientific_name AS species, common_name,
+       CAST(coalesce(list_position(['Unknown','Stable','Decreasing','Increasing'], population_trend) - 1, 0) AS BIGINT) AS population_status_key,
+       CAST(CASE WHEN norm IS NULL THEN 0 WHEN contains(norm, 'globe') THEN 0 WHEN contains(norm, 'africa') THEN 1
+                 WHEN contains(norm, 'europe') THEN 2 WHEN contains(norm, 'gulfofamerica') THEN 3 ELSE 0 END AS BIGINT) AS geo_key,
+       CAST(coalesce(list_position(['Not Evaluated','Data Deficient','Least Concern','Near Threatened','Vulnerable','Endangered',
+                                    'Critically Endangered','Extinct in the Wild','Extinct'], red_list_category) - 1, 0) AS BIGINT) AS red_list_key
+FROM p WHERE id <= 25
+"""

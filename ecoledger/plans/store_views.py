@@ -58,3 +58,7 @@ UNION ALL SELECT 'weather_details', CAST(coalesce(max(id), 0) AS BIGINT) FROM we
 UNION ALL SELECT 'species', CAST(coalesce(max(id), 0) AS BIGINT) FROM species
 UNION ALL SELECT 'climate', CAST(coalesce(max(id), 0) AS BIGINT) FROM climate
 """
+
+FILTER_RECENT_YEARS_SQL = "SELECT id, region, year, temp_anomaly, location_id FROM climate WHERE year >= 2020"
+
+LIMIT_ROWS_SQL = "SELECT id, common_name, population_status, red_list_category, location_id FROM species ORDER BY id LIMIT 5"
