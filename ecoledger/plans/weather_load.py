@@ -82,15 +82,21 @@ def cap_rows(rows: DataFrame, max_rows: int | None) -> DataFrame:
 @dataclass
 class LoadResult:
     rows: DataFrame
-    rows_read: int
+    records: DataFrame
     stored: dict
     first_ids: dict
 
+    @property
+    def rows_read(self) -> int:
+        """Conformed day records considered (records times matching cities)."""
+        return self.records.count()
+
     def audit(self, spark: SparkSession) -> DataFrame:
         out = []
+        rows_read = self.rows_read
         for target, n in self.stored.items():
             first = self.first_ids[target] if n else None
-            out.append((target, self.rows_read, n, first, first + n - 1 if n else None))
+            out.append((target, rows_read, n, first, first + n - 1 if n else None))
         return spark.createDataFrame(out, "target string, rows_read bigint, rows_stored bigint, first_id bigint, last_id bigint")
 
 
@@ -137,7 +143,10 @@ def commit_weather_rows(store: TableStore, planned: DataFrame) -> tuple[int, int
     details_rows = planned.where("new_details").select(
         F.col("details_id").alias("id"), "location_id", "date", "wind_speed"
     )
-    n_weather, n_details = weather_rows.count(), details_rows.count()
+    counts = planned.agg(
+        F.count(F.when(F.col("new_weather"), 1)).alias("w"), F.count(F.when(F.col("new_details"), 1)).alias("d")
+    ).first()
+    n_weather, n_details = int(counts["w"]), int(counts["d"])
     if n_weather:
         store.append("weather", weather_rows)
     if n_details:
@@ -169,7 +178,7 @@ def load_weather(
     n_weather, n_details = commit_weather_rows(store, planned)
     return LoadResult(
         rows=planned,
-        rows_read=records.count(),
+        records=records,
         stored={"weather": n_weather, "weather_details": n_details},
         first_ids={"weather": weather_start + 1, "weather_details": details_start + 1},
     )

@@ -14,26 +14,33 @@ from pyspark.sql import functions as F
 
 from ecoledger import schemas, vocab
 from ecoledger.functions import forecast as fx
+from ecoledger.tables import spread
 
 
-def parsed_days(payloads: DataFrame, days: int | None = None) -> DataFrame:
-    """Status-200 responses whose body holds a DailyForecasts array.
+def parsed_days(payloads: DataFrame, days: int | None = None, usable_only: bool = True) -> DataFrame:
+    """Status-200 responses with their parsed ``daily`` array.
 
-    Adds column ``daily``; ``days`` restricts to responses for that many days.
+    ``days`` restricts to responses for that many days. With ``usable_only``
+    responses without a DailyForecasts array are dropped; the record readers
+    skip that filter because exploding a NULL array already yields nothing,
+    and a filter on the parsed value would be pushed below the spread and
+    parse every body twice in the scan task.
     """
     ok = payloads.where(F.col("http_status") == 200)
     if days is not None:
         ok = ok.where(F.col("days") == days)
-    parsed = ok.withColumn(
+    parsed = spread(ok).withColumn(
         "daily", F.from_json("body", schemas.FORECAST_RESPONSE, {"mode": "PERMISSIVE"}).getField("DailyForecasts")
     )
-    return parsed.where(F.col("daily").isNotNull()).drop("body")
+    if usable_only:
+        parsed = parsed.where(F.col("daily").isNotNull())
+    return parsed.drop("body")
 
 
 def day_records(payloads: DataFrame, limit: int = vocab.FORECAST_ENTRY_LIMIT, days: int | None = None) -> DataFrame:
     """One row per day record among the first ``limit`` entries: the payload's
     columns (without body), ``position`` (0-based) and the record struct ``d``."""
-    parsed = parsed_days(payloads, days)
+    parsed = parsed_days(payloads, days, usable_only=False)
     keep = [c for c in parsed.columns if c != "daily"]
     return parsed.select(*keep, F.posexplode(F.slice("daily", 1, limit)).alias("position", "d"))
 

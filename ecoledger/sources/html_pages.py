@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ecoledger.tables import spread
+
 ANOMALY_ROWS = "page_id bigint, row_position int, region string, year string, anomaly string, reason string"
 SPECIES_CARDS = (
     "page_id bigint, card_position int, common_name string, scientific_name string, "
@@ -194,13 +196,13 @@ def anomaly_page_rows(pages: DataFrame) -> DataFrame:
     anomaly_pages = pages.where(F.col("url").rlike("/series/[^/]+/")).select(
         "page_id", F.regexp_extract("url", "/series/([^/]+)/", 1).alias("region"), "html"
     )
-    return anomaly_pages.mapInPandas(_anomaly_batches, ANOMALY_ROWS)
+    return spread(anomaly_pages).mapInPandas(_anomaly_batches, ANOMALY_ROWS)
 
 
 def species_page_cards(pages: DataFrame) -> DataFrame:
     """All cards of species search pages, rejects included."""
     species_pages = pages.where(F.col("url").contains("/search?")).select("page_id", "html")
-    return species_pages.mapInPandas(_species_batches, SPECIES_CARDS)
+    return spread(species_pages).mapInPandas(_species_batches, SPECIES_CARDS)
 
 
 def extract_anomaly_html(pages: DataFrame) -> tuple[DataFrame, DataFrame]:

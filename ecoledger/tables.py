@@ -70,3 +70,17 @@ def materialise(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before heavy per-row work (JSON or HTML parsing).
+
+    A landed table written as one large row group is read by one task; when a
+    scan yields fewer partitions than the cluster has cores, rows are dealt
+    round-robin across ``defaultParallelism`` partitions. Inputs already split
+    into many files or row groups pass through unchanged.
+    """
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        return rows.repartition(parallelism)
+    return rows
