@@ -249,3 +249,9 @@ SELECT seq + 1 AS id, CAST(list_position(['globe','africa','europe','gulfofameri
        year, anomaly
 FROM c WHERE seq >= 0 AND seq < 25 AND NOT rejected
 """
+
+
+def climate_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly rows the climate load refuses, with the reason and the raw text."""
+    series = read_table(spark, data_dir, "anomaly_series")
+    return rejects(cast_anomaly(series), series)

@@ -211,3 +211,10 @@ SELECT id, scientific_name AS species, common_name,
                                     'Critically Endangered','Extinct in the Wild','Extinct'], red_list_category) - 1, 0) AS BIGINT) AS red_list_key
 FROM p WHERE id <= 25
 """
+
+
+def skipped_assessments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessments whose first scope resolves to no city."""
+    assessments, locations, members = _inputs(spark, data_dir)
+    resolved = resolve_assessment_locations(spark, assessments, locations, members)
+    return resolved.where(F.col("location_id").isNull()).select("seq", "scope")
