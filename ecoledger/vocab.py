@@ -1,6 +1,6 @@
 """Fixed vocabularies shared by the encoders, the reports and the heat map.
 
-These lists are part of the data contract: their order defines the integer
+These lists fix the meaning of stored keys: their order defines the integer
 keys stored in the region store and the columns of the status matrix.
 """
 
