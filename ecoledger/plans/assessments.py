@@ -182,9 +182,16 @@ def filter_min_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def species_by_region_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return species_by_region_status(entries(_assessments(spark, data_dir))).select(
-        "region", "red_list_category", "species_count"
+    """Counts per region and category, also saved as the counts CSV."""
+    from ecoledger.session import new_run_dir
+    from ecoledger.sinks.csv import write_counts_csv
+    from ecoledger.tables import materialise
+
+    counts = materialise(
+        spark, species_by_region_status(entries(_assessments(spark, data_dir))), f"{new_run_dir(spark, 'region-status')}/counts"
     )
+    write_counts_csv(counts, new_run_dir(spark, "species-counts-csv"))
+    return counts.select("region", "red_list_category", "species_count")
 
 
 def order_regions_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:

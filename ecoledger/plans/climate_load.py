@@ -9,6 +9,8 @@ not cast are quarantined with a reason instead of failing the job.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from ecoledger.operators.ids import assign_dense_ids, running_total, stored_max
 from ecoledger.session import new_run_dir
 from ecoledger.tables import TableStore, materialise, read_table
 
+log = logging.getLogger("ecoledger.loads")
+
 CLIMATE_LOAD_COLUMNS = ["region", "year", "temp_anomaly", "location_id", "seq"]
 
 
@@ -80,7 +84,11 @@ def load_climate(
     region_members: DataFrame,
     max_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame, int]:
-    """Append unseen climate rows; returns (stored rows, quarantined rows, rows read)."""
+    """Append unseen climate rows; returns (stored rows, quarantined rows, rows read).
+
+    Rows whose year or anomaly does not cast are appended, with the reason, to
+    the store's ``climate_rejects`` table.
+    """
     run_dir = new_run_dir(spark, "climate-load")
     climate = store.read("climate", schemas.CLIMATE)
     rows = new_climate_rows(series, region_members, climate)
@@ -90,7 +98,11 @@ def load_climate(
     batch = materialise(spark, assign_dense_ids(rows, ["seq", "location_id"], start, "id"), f"{run_dir}/batch")
     refused = materialise(spark, rejects(cast_anomaly(series), series), f"{run_dir}/rejects")
     store.append("climate", batch.select(*[f.name for f in schemas.CLIMATE.fields]))
-    return batch, refused, series.count()
+    store.append("climate_rejects", refused)
+    rows_read, stored = series.count(), batch.count()
+    log.info("climate load: read %d anomaly rows, quarantined %d, stored %d (ids %d..%d)",
+             rows_read, refused.count(), stored, start + 1, start + stored)
+    return batch, refused, rows_read
 
 
 # Region store: batches by source position.

@@ -36,12 +36,23 @@ def union_region_series(rows: DataFrame) -> DataFrame:
 
 
 def extract_anomaly_html_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted, _ = html_pages.extract_anomaly_html(read_table(spark, data_dir, "landed_pages"))
-    return accepted.select("page_id", "row_position", "region", "year", "anomaly")
+    """Extract anomaly rows; refused rows go to a quarantine folder with their reason."""
+    from ecoledger.session import new_run_dir
+    from ecoledger.tables import materialise
+
+    run_dir = new_run_dir(spark, "anomaly-pages")
+    rows = materialise(spark, html_pages.anomaly_page_rows(read_table(spark, data_dir, "landed_pages")), f"{run_dir}/rows")
+    rows.where(F.col("reason").isNotNull()).select("page_id", "row_position", "reason").write.parquet(f"{run_dir}/quarantine")
+    return rows.where(F.col("reason").isNull()).select("page_id", "row_position", "region", "year", "anomaly")
 
 
 def extract_species_html_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    records, _ = html_pages.extract_species_html(read_table(spark, data_dir, "landed_pages"))
+    """Extract species records; refused cards go to a quarantine folder with their reason."""
+    from ecoledger.session import new_run_dir
+
+    run_dir = new_run_dir(spark, "species-pages")
+    records, rejected = html_pages.extract_species_html(read_table(spark, data_dir, "landed_pages"))
+    rejected.write.parquet(f"{run_dir}/quarantine")
     return records
 
 

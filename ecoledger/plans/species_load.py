@@ -9,6 +9,8 @@ the fixed vocabularies and appended in batches by entry position.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from ecoledger.plans.climate_load import ensure_region_anomaly_tables, load_anom
 from ecoledger.session import new_run_dir
 from ecoledger.tables import TableStore, materialise, read_table
 
+log = logging.getLogger("ecoledger.loads")
+
 SPECIES_LOAD_COLUMNS = ["seq", "location_id", "common_name", "population_status", "red_list_category"]
 
 
@@ -64,7 +68,11 @@ def load_species_locations(
     region_members: DataFrame,
     max_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Append unseen species rows; returns (stored rows, skipped assessments)."""
+    """Append unseen species rows; returns (stored rows, skipped assessments).
+
+    Assessments whose scope resolves to no city are appended, with their
+    scope, to the store's ``skipped_assessments`` table.
+    """
     run_dir = new_run_dir(spark, "species-load")
     species = store.read("species", schemas.SPECIES)
     rows, skipped = species_location_rows(spark, assessments, locations, region_members, species)
@@ -74,6 +82,10 @@ def load_species_locations(
     batch = materialise(spark, assign_dense_ids(rows, ["seq", "location_id"], start, "id"), f"{run_dir}/batch")
     skipped = materialise(spark, skipped, f"{run_dir}/skipped")
     store.append("species", batch.select(*[f.name for f in schemas.SPECIES.fields]))
+    store.append("skipped_assessments", skipped)
+    stored = batch.count()
+    log.info("species load: read %d assessments, skipped %d, stored %d (ids %d..%d)",
+             assessments.count(), skipped.count(), stored, start + 1, start + stored)
     return batch, skipped
 
 
