@@ -267,3 +267,40 @@ def climate_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly rows the climate load refuses, with the reason and the raw text."""
     series = read_table(spark, data_dir, "anomaly_series")
     return rejects(cast_anomaly(series), series)
+
+
+def anomaly_revisions(series: DataFrame) -> DataFrame:
+    """How scraped anomalies changed across scrape runs, per (region, year).
+
+    Uses accepted rows only (year and anomaly cast). One row per key: the
+    first and the latest scraped value (by seq), how many times it was
+    scraped and how many distinct values were seen. All aggregates combine
+    map-side, so a heavily re-scraped key costs no more than its share.
+    """
+    accepted = cast_anomaly(series).where(~F.col("rejected"))
+    return accepted.groupBy("region", "year").agg(
+        F.min_by("anomaly", "seq").alias("first_anomaly"),
+        F.max_by("anomaly", "seq").alias("latest_anomaly"),
+        F.count(F.lit(1)).alias("times_scraped"),
+        F.countDistinct("anomaly").alias("distinct_values"),
+    )
+
+
+def anomaly_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly_revisions(read_table(spark, data_dir, "anomaly_series"))
+
+
+ANOMALY_REVISIONS_SQL = """
+WITH c AS (""" + CAST_ANOMALY_SQL + """)
+SELECT region, year, arg_min(anomaly, seq) AS first_anomaly, arg_max(anomaly, seq) AS latest_anomaly,
+       count(*) AS times_scraped, count(DISTINCT anomaly) AS distinct_values
+FROM c WHERE NOT rejected GROUP BY region, year
+"""
+
+CLIMATE_REJECTS_SQL = """
+WITH c AS (""" + CAST_ANOMALY_SQL + """)
+SELECT c.seq, concat_ws('; ', CASE WHEN c.year IS NULL THEN 'year is not an integer' END,
+                              CASE WHEN c.anomaly IS NULL THEN 'anomaly is not a number' END) AS reason,
+       a.year AS year_text, a.anomaly AS anomaly_text
+FROM c JOIN anomaly_series a ON c.seq = a.seq WHERE c.rejected
+"""

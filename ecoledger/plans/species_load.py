@@ -230,3 +230,5 @@ def skipped_assessments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     assessments, locations, members = _inputs(spark, data_dir)
     resolved = resolve_assessment_locations(spark, assessments, locations, members)
     return resolved.where(F.col("location_id").isNull()).select("seq", "scope")
+
+SKIPPED_ASSESSMENTS_SQL = "WITH r AS (" + asm.RESOLVE_ASSESSMENT_LOCATIONS_SQL + ") SELECT seq, scope FROM r WHERE location_id IS NULL"
