@@ -210,3 +210,26 @@ def test_entries_number_by_first_appearance(spark):
     )
     got = {r.species: (r.id, r.common_name, r.red_list_key, r.geo_key, r.population_status_key) for r in asm.entries(rows).collect()}
     assert got == {"A": (1, "x2", 2, 1, 1), "B": (2, "y", 0, 0, 0)}
+
+
+def test_migration_resumes_after_climate_was_swapped_first(spark, sf001):
+    store = TableStore(spark, new_run_dir(spark, "test-partial-migration"))
+    for name in ("species", "climate"):
+        store.seed(name, spark.read.parquet(f"{sf001}/{name}.parquet"), schemas.LOCATION_STORE[name])
+    keyed = migration.encode_climate(store.read("climate", schemas.CLIMATE))
+    staged = new_run_dir(spark, "test-staged-climate")
+    keyed.write.parquet(staged)
+    store.write("climate", spark.read.parquet(staged))
+    assert migration.normalise_schema(spark, store)
+    assert store.columns("climate") == ["id", "geo_key", "year", "temp_anomaly", "location_id"]
+    assert rows_of(store.read("climate")) == rows_of(spark.read.parquet(staged))
+    assert migration.is_migrated(store)
+
+
+def test_spread_leaves_split_inputs_alone(spark):
+    from ecoledger.tables import spread
+
+    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide).rdd.getNumPartitions() == wide.rdd.getNumPartitions()
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
