@@ -2,9 +2,9 @@
 
 Provider keys and region names are equi-joined to the city dimension. Scope
 text is matched to city names by substring; to keep that an equi-join
-instead of a scope-by-city product, every city name is expanded once into
-its distinct substrings and scopes are joined to them. Names are short, so
-the expansion is linear in the number of cities.
+instead of a scope-by-city product, every city name is indexed by its short
+substrings (up to three characters), scopes are joined to the cities holding
+their leading characters, and each candidate is confirmed with ``contains``.
 """
 
 from __future__ import annotations
@@ -40,23 +40,32 @@ def alias_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(vocab.SCOPE_ALIASES.items()), "scope string, region string")
 
 
-def name_substrings(locations: DataFrame) -> DataFrame:
-    """(location_id, fragment) for every distinct substring of each city name,
-    the empty string included."""
+GRAM = 3
+
+
+def name_grams(locations: DataFrame, gram: int = GRAM) -> DataFrame:
+    """(location_id, city_name, fragment) for every distinct substring of a city
+    name up to ``gram`` characters long, the empty string included."""
     fragments = F.expr(
         "array_distinct(concat(array(''), flatten(transform(sequence(1, greatest(char_length(city_name), 1)),"
-        " i -> transform(sequence(1, greatest(char_length(city_name) - i + 1, 1)),"
+        f" i -> transform(sequence(1, least({int(gram)}, greatest(char_length(city_name) - i + 1, 1))),"
         " n -> substring(city_name, i, n))))))"
     )
-    return locations.select("location_id", F.explode(fragments).alias("fragment"))
+    return locations.select("location_id", "city_name", F.explode(fragments).alias("fragment"))
 
 
-def contains_matches(scopes: DataFrame, locations: DataFrame) -> DataFrame:
-    """(scope, location_id) for every city whose name contains the scope literally."""
+def contains_matches(scopes: DataFrame, locations: DataFrame, gram: int = GRAM) -> DataFrame:
+    """(scope, location_id) for every city whose name contains the scope literally.
+
+    Exact and join-based: a scope is joined to the cities holding its first
+    ``gram`` characters (the whole scope when shorter), and each candidate is
+    confirmed with ``contains``. The gram index is linear in name length, so
+    no scope-by-city product is formed.
+    """
     distinct_scopes = scopes.where(F.col("scope").isNotNull()).select("scope").distinct()
-    return distinct_scopes.join(
-        name_substrings(locations).withColumnRenamed("fragment", "scope"), "scope"
-    ).select("scope", "location_id")
+    keyed = distinct_scopes.withColumn("fragment", F.substring("scope", 1, gram))
+    candidates = keyed.join(name_grams(locations, gram), "fragment")
+    return candidates.where(F.contains(F.col("city_name"), F.col("scope"))).select("scope", "location_id")
 
 
 def resolve_scopes(spark: SparkSession, scopes: DataFrame, locations: DataFrame, region_members: DataFrame) -> DataFrame:
