@@ -27,6 +27,15 @@ def _documents(spark: SparkSession, path: str) -> DataFrame | None:
     return text.select(F.col("_metadata.file_path").alias("file_path"), "value")
 
 
+# Entries per document are far below 2^32, so (file rank, position) folds into
+# one numeric ordering key and dense-id buckets can split a large document.
+FILE_SHIFT = 1 << 32
+
+
+def _order_key(position: str) -> F.Column:
+    return F.col("file_rank") * F.lit(FILE_SHIFT) + F.col(position)
+
+
 def _file_ranks(docs: DataFrame) -> DataFrame:
     """Files ranked by path; one row per file, so the ordered window stays small."""
     return docs.select("file_path").distinct().select(
@@ -47,7 +56,7 @@ def read_anomaly_documents(spark: SparkSession, path: str) -> DataFrame:
         F.col("doc").isNotNull()
     )
     triples = parsed.select("file_path", F.posexplode("doc").alias("position", "t")).join(_file_ranks(docs), "file_path")
-    numbered = assign_dense_ids(triples, ["file_rank", "position"], start=-1, id_column="seq")
+    numbered = assign_dense_ids(triples.withColumn("_order", _order_key("position")), ["_order"], start=-1, id_column="seq")
     return numbered.select(
         "seq",
         F.col("t")[0].alias("region"),
@@ -89,5 +98,5 @@ def read_species_documents(spark: SparkSession, path: str) -> DataFrame:
         F.col("first.pos").alias("pos"),
         *[F.col(f"last.{c}").alias(c) for c in ("common_name", "population_status", "red_list_category", "location")],
     )
-    numbered = assign_dense_ids(firsts, ["file_rank", "pos"], start=-1, id_column="position")
+    numbered = assign_dense_ids(firsts.withColumn("_order", _order_key("pos")), ["_order"], start=-1, id_column="position")
     return numbered.select("position", "scientific_name", "common_name", "population_status", "red_list_category", "location")
