@@ -18,6 +18,7 @@ from ecoledger import schemas, vocab
 from ecoledger.functions.casting import text_to_double, text_to_int
 from ecoledger.functions.encode import region_id_ignoring_case
 from ecoledger.operators.conform import fan_out_regions
+from ecoledger.operators.dimensions import seed_dimension
 from ecoledger.operators.dedupe import first_wins
 from ecoledger.operators.ids import assign_dense_ids, running_total, stored_max
 from ecoledger.session import new_run_dir
@@ -124,10 +125,8 @@ def encode_anomaly_batch(batch: DataFrame) -> DataFrame:
 
 
 def seed_regions(store: TableStore) -> None:
-    """The 0-based region dimension of the region store, when absent."""
-    if store.create("noaa_regions", schemas.label_dimension("region")):
-        rows = store.spark.createDataFrame(list(enumerate(vocab.REGIONS)), "id bigint, region string")
-        store.append("noaa_regions", rows)
+    """The 0-based region dimension of the region store; stored ids keep their label."""
+    seed_dimension(store, "noaa_regions", "region", vocab.REGIONS, base=0)
 
 
 def anomaly_mark(store: TableStore) -> int:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ecoledger import schemas, vocab
 from ecoledger.operators.conform import resolve_assessment_locations
 from ecoledger.operators.dedupe import first_wins
+from ecoledger.operators.dimensions import seed_dimension
 from ecoledger.operators.ids import assign_dense_ids, stored_max
 from ecoledger.plans import assessments as asm
 from ecoledger.plans.climate_load import ensure_region_anomaly_tables, load_anomalies_by_offset
@@ -94,12 +95,8 @@ def load_species_locations(
 def seed_species_dimensions(store: TableStore) -> None:
     """Region, trend and category dimensions (0-based), when absent."""
     ensure_region_anomaly_tables(store)
-    for name, column, labels in (
-        ("population_status", "population_status", vocab.POPULATION_TRENDS),
-        ("red_list_cat", "red_list_category", vocab.RED_LIST_CATEGORIES),
-    ):
-        if store.create(name, schemas.label_dimension(column)):
-            store.append(name, store.spark.createDataFrame(list(enumerate(labels)), f"id bigint, {column} string"))
+    seed_dimension(store, "population_status", "population_status", vocab.POPULATION_TRENDS, base=0)
+    seed_dimension(store, "red_list_cat", "red_list_category", vocab.RED_LIST_CATEGORIES, base=0)
     store.create("species", schemas.REGION_SPECIES)
 
 

@@ -83,3 +83,16 @@ def test_fan_out_counts_a_repeated_pair_once(spark):
     rows = spark.createDataFrame([(0, "africa"), (1, "AFRICA"), (2, "europe"), (3, " globe")], "seq bigint, region string")
     got = sorted((r.seq, r.location_id) for r in conform.fan_out_regions(rows, members).collect())
     assert got == [(0, 4), (0, 8), (0, 20)]
+
+
+def test_seed_dimension_keeps_existing_labels(spark):
+    from ecoledger.operators.dimensions import seed_dimension
+    from ecoledger.session import new_run_dir
+    from ecoledger.tables import TableStore
+
+    store = TableStore(spark, new_run_dir(spark, "test-dimension"))
+    assert seed_dimension(store, "noaa_regions", "region", ["globe", "africa"], base=0) == 2
+    assert seed_dimension(store, "noaa_regions", "region", ["GLOBE", "africa", "europe"], base=0) == 1
+    assert sorted(tuple(r) for r in store.read("noaa_regions").collect()) == [(0, "globe"), (1, "africa"), (2, "europe")]
+    assert seed_dimension(store, "regions_by_label", "region", ["globe", "africa"], base=1, match_on="label") == 2
+    assert seed_dimension(store, "regions_by_label", "region", ["globe", "africa"], base=1, match_on="label") == 0
