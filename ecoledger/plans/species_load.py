@@ -20,7 +20,8 @@ from ecoledger.operators.dedupe import first_wins
 from ecoledger.operators.dimensions import seed_dimension
 from ecoledger.operators.ids import assign_dense_ids, stored_max
 from ecoledger.plans import assessments as asm
-from ecoledger.plans.climate_load import ensure_region_anomaly_tables, load_anomalies_by_offset
+from ecoledger.functions.encode import region_id_ignoring_case
+from ecoledger.plans.climate_load import anomaly_mark, cast_anomaly, ensure_region_anomaly_tables, load_anomalies_by_offset
 from ecoledger.session import new_run_dir
 from ecoledger.tables import TableStore, materialise, read_table
 
@@ -120,33 +121,66 @@ def load_species_by_offset(
     return batch, count
 
 
+def _slice_runs(spark: SparkSession, rows: DataFrame, run_col, path: str) -> dict[int, int]:
+    """Write rows partitioned by run number; returns rows per run."""
+    rows.withColumn("run", run_col).write.partitionBy("run").parquet(path)
+    return {r["run"]: r["n"] for r in spark.read.parquet(path).groupBy("run").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def drain_offset_loads(spark: SparkSession, store: TableStore, series: DataFrame, assessments: DataFrame, n: int = vocab.LOAD_BATCH_ROWS) -> DataFrame:
     """Run both offset loads until each reads nothing; one row per (source, run).
 
-    The source positions and the encoded entries are written once, so every
-    run reads a narrow slice of files instead of re-deriving them.
+    With a single writer, run k of a drain takes exactly the k-th slice of
+    ``n`` positions after the starting mark, so the slices are encoded once
+    and each run appends its own before the next starts. A final real load
+    per source confirms that nothing is left.
     """
     run_dir = new_run_dir(spark, "offset-drain")
-    series = materialise(spark, series, f"{run_dir}/anomalies")
-    entries = materialise(spark, asm.entries(assessments), f"{run_dir}/entries")
+    ensure_region_anomaly_tables(store)
+    seed_species_dimensions(store)
     report = []
-    run = 0
-    while True:
-        run += 1
-        _, read, stored = load_anomalies_by_offset(spark, store, series, n)
-        report.append(("anomalies", run, read, stored))
-        if read == 0:
-            break
-    run = 0
-    while True:
-        run += 1
-        _, stored = load_species_by_offset(spark, store, entries, n)
-        report.append(("species", run, stored, stored))
-        if stored == 0:
-            break
+
+    mark = anomaly_mark(store)
+    pending = cast_anomaly(series.where(F.col("seq") >= mark))
+    run_of = ((F.col("seq") - mark) / n).cast("long") + 1
+    accepted = pending.where(~F.col("rejected")).select(
+        "seq", (F.col("seq") + 1).alias("id"), region_id_ignoring_case(F.col("region")).alias("region_id"), "year", "anomaly"
+    )
+    refused = pending.where("rejected").select("seq", (F.col("seq") + 1).alias("id"), F.lit("year or anomaly does not cast").alias("reason"))
+    stored_sizes = _slice_runs(spark, accepted, run_of, f"{run_dir}/anomalies")
+    refused_sizes = _slice_runs(spark, refused, run_of, f"{run_dir}/rejects")
+    for run in range(1, max([0, *stored_sizes, *refused_sizes]) + 1):
+        batches = {}
+        if stored_sizes.get(run):
+            batches["noaa_yearly_data"] = spark.read.parquet(f"{run_dir}/anomalies/run={run}").select(
+                "id", "region_id", "year", "anomaly"
+            ).coalesce(1)
+        if refused_sizes.get(run):
+            batches["noaa_yearly_rejects"] = spark.read.parquet(f"{run_dir}/rejects/run={run}").select("id", "reason").coalesce(1)
+        store.append_all(batches)
+        stored = stored_sizes.get(run, 0)
+        report.append(("anomalies", run, stored + refused_sizes.get(run, 0), stored))
+    _, read, stored = load_anomalies_by_offset(spark, store, series, n)
+    report.append(("anomalies", len(report) + 1, read, stored))
+
+    mark = stored_max(store.read("species", schemas.REGION_SPECIES), "id")
+    slices = species_batch(entries_after(assessments, mark), mark, 1 << 62)
+    sizes = _slice_runs(spark, slices, ((F.col("id") - mark - 1) / n).cast("long") + 1, f"{run_dir}/species")
+    runs = 0
+    for run in range(1, max([0, *sizes]) + 1):
+        store.append("species", spark.read.parquet(f"{run_dir}/species/run={run}").select(*[f.name for f in schemas.REGION_SPECIES.fields]).coalesce(1))
+        report.append(("species", run, sizes[run], sizes[run]))
+        runs = run
+    _, stored = load_species_by_offset(spark, store, asm.entries(assessments), n)
+    report.append(("species", runs + 1, stored, stored))
     return spark.createDataFrame(report, "source string, run int, rows_read bigint, rows_stored bigint")
 
 
+def entries_after(assessments: DataFrame, mark: int) -> DataFrame:
+    """Encoded entries with position past ``mark``."""
+    return asm.entries(assessments).where(F.col("id") > mark)
+
+
 def _inputs(spark: SparkSession, data_dir: str):
     return (
         read_table(spark, data_dir, "species_assessments"),

@@ -149,10 +149,12 @@ def commit_weather_rows(store: TableStore, planned: DataFrame) -> tuple[int, int
         F.count(F.when(F.col("new_weather"), 1)).alias("w"), F.count(F.when(F.col("new_details"), 1)).alias("d")
     ).first()
     n_weather, n_details = int(counts["w"]), int(counts["d"])
+    batches = {}
     if n_weather:
-        store.append("weather", weather_rows)
+        batches["weather"] = weather_rows
     if n_details:
-        store.append("weather_details", details_rows)
+        batches["weather_details"] = details_rows
+    store.append_all(batches)
     return n_weather, n_details
 
 
@@ -217,12 +219,12 @@ def drain_weather_loads(
     for run in sorted(sizes):
         rows = spark.read.schema(planned.schema).parquet(f"{slices_dir}/run={run}").coalesce(1)
         n_weather, n_details = sizes[run]
-        store.append("weather", rows.select("weather_id", "location_id", "date", "temperature", "humidity", "precipitation"))
+        batches = {"weather": rows.select("weather_id", "location_id", "date", "temperature", "humidity", "precipitation")}
         if n_details:
-            store.append(
-                "weather_details",
-                rows.where("new_details").select(F.col("details_id").alias("id"), "location_id", "date", "wind_speed"),
+            batches["weather_details"] = rows.where("new_details").select(
+                F.col("details_id").alias("id"), "location_id", "date", "wind_speed"
             )
+        store.append_all(batches)
         runs.append((run, n_weather))
     final = load_weather(spark, store, payloads, locations, max_rows, f"{run_dir}/final")
     runs.append((len(runs) + 1, final.stored["weather"]))

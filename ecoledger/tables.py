@@ -53,6 +53,19 @@ class TableStore:
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))
 
+    def append_all(self, batches: dict[str, DataFrame]) -> None:
+        """Append to several tables at once, as concurrent Spark jobs; returns
+        when every append has committed."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        if len(batches) <= 1:
+            for name, rows in batches.items():
+                self.append(name, rows)
+            return
+        with ThreadPoolExecutor(max_workers=len(batches)) as pool:
+            for future in [pool.submit(self.append, name, rows) for name, rows in batches.items()]:
+                future.result()
+
     def write(self, name: str, rows: DataFrame) -> None:
         """Write a new table, or replace one from rows that do not read it."""
         rows.write.mode("overwrite").parquet(self.path(name))
