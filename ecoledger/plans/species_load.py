@@ -31,14 +31,21 @@ SPECIES_LOAD_COLUMNS = ["seq", "location_id", "common_name", "population_status"
 
 
 def species_location_rows(
-    spark: SparkSession, assessments: DataFrame, locations: DataFrame, region_members: DataFrame, species: DataFrame
+    spark: SparkSession,
+    assessments: DataFrame,
+    locations: DataFrame,
+    region_members: DataFrame,
+    species: DataFrame,
+    resolved: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(new rows, skipped assessments) for a species-location load.
 
     Per non-NULL (common_name, location_id) the smallest seq wins; rows with a
-    NULL name never match a stored row and all stay.
+    NULL name never match a stored row and all stay. ``resolved`` may pass in
+    an already computed scope resolution.
     """
-    resolved = resolve_assessment_locations(spark, assessments, locations, region_members)
+    if resolved is None:
+        resolved = resolve_assessment_locations(spark, assessments, locations, region_members)
     skipped = resolved.where(F.col("location_id").isNull()).select("seq", "scope")
     values = assessments.select(
         "seq", "common_name", F.col("population_trend").alias("population_status"), "red_list_category"
@@ -77,14 +84,17 @@ def load_species_locations(
     """
     run_dir = new_run_dir(spark, "species-load")
     species = store.read("species", schemas.SPECIES)
-    rows, skipped = species_location_rows(spark, assessments, locations, region_members, species)
+    resolved = materialise(
+        spark, resolve_assessment_locations(spark, assessments, locations, region_members), f"{run_dir}/resolved"
+    )
+    rows, skipped = species_location_rows(spark, assessments, locations, region_members, species, resolved)
     if max_rows is not None:
         rows = cap_new_rows(rows, max_rows)
     start = stored_max(species, "id")
     batch = materialise(spark, assign_dense_ids(rows, ["seq", "location_id"], start, "id"), f"{run_dir}/batch")
-    skipped = materialise(spark, skipped, f"{run_dir}/skipped")
-    store.append("species", batch.select(*[f.name for f in schemas.SPECIES.fields]))
-    store.append("skipped_assessments", skipped)
+    store.append_all(
+        {"species": batch.select(*[f.name for f in schemas.SPECIES.fields]), "skipped_assessments": skipped}
+    )
     stored = batch.count()
     log.info("species load: read %d assessments, skipped %d, stored %d (ids %d..%d)",
              assessments.count(), skipped.count(), stored, start + 1, start + stored)
