@@ -22,7 +22,7 @@ from ecoledger.operators.dedupe import first_wins
 from ecoledger.operators.ids import assign_dense_ids, stored_max
 from ecoledger.session import new_run_dir
 from ecoledger.sources import forecast as src
-from ecoledger.tables import TableStore, materialise, read_table
+from ecoledger.tables import TableStore, concurrently, materialise, read_table
 
 log = logging.getLogger("ecoledger.loads")
 
@@ -125,8 +125,7 @@ def plan_weather_load(
         candidates = candidates.where("new_weather")
     pending = materialise(spark, candidates, f"{run_dir}/pending")
     rows_read = int(observed.get.get("rows_read", 0))
-    weather_start = stored_max(weather, "weather_id")
-    details_start = stored_max(details, "id")
+    weather_start, details_start = concurrently(lambda: stored_max(weather, "weather_id"), lambda: stored_max(details, "id"))
     weather_ids = assign_dense_ids(
         pending.where("new_weather").select("location_id", "date", "payload_id", "position"), ID_ORDER, weather_start, "weather_id"
     ).select("location_id", "date", "weather_id")
@@ -265,8 +264,7 @@ def ensure_tables(store: TableStore) -> DataFrame:
 def seeded_store(spark: SparkSession, data_dir: str, names: list[str], label: str) -> TableStore:
     """A new location store under the shared folder, starting from the given tables."""
     store = TableStore(spark, new_run_dir(spark, label))
-    for name in names:
-        store.seed(name, read_table(spark, data_dir, name), schemas.LOCATION_STORE[name])
+    concurrently(*[(lambda n=name: store.seed(n, read_table(spark, data_dir, n), schemas.LOCATION_STORE[n])) for name in names])
     return store
 
 

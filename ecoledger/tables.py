@@ -56,15 +56,7 @@ class TableStore:
     def append_all(self, batches: dict[str, DataFrame]) -> None:
         """Append to several tables at once, as concurrent Spark jobs; returns
         when every append has committed."""
-        from concurrent.futures import ThreadPoolExecutor
-
-        if len(batches) <= 1:
-            for name, rows in batches.items():
-                self.append(name, rows)
-            return
-        with ThreadPoolExecutor(max_workers=len(batches)) as pool:
-            for future in [pool.submit(self.append, name, rows) for name, rows in batches.items()]:
-                future.result()
+        concurrently(*[(lambda n=name, r=rows: self.append(n, r)) for name, rows in batches.items()])
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Write a new table, or replace one from rows that do not read it."""
@@ -75,6 +67,17 @@ class TableStore:
         self.write(name, rows.select([rows[f.name].cast(f.dataType) for f in schema.fields]))
 
 
+def concurrently(*tasks):
+    """Run independent Spark actions at once (each submits its own jobs) and
+    return their results in order."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
+
+
 def materialise(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write rows once and read them back, cutting lineage.
 
