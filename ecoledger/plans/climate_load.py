@@ -99,9 +99,11 @@ def load_climate(
     batch = materialise(spark, assign_dense_ids(rows, ["seq", "location_id"], start, "id"), f"{run_dir}/batch")
     refused = materialise(spark, rejects(cast_anomaly(series), series), f"{run_dir}/rejects")
     store.append_all({"climate": batch.select(*[f.name for f in schemas.CLIMATE.fields]), "climate_rejects": refused})
-    rows_read, stored = series.count(), batch.count()
-    log.info("climate load: read %d anomaly rows, quarantined %d, stored %d (ids %d..%d)",
-             rows_read, refused.count(), stored, start + 1, start + stored)
+    rows_read = series.count()
+    if log.isEnabledFor(logging.INFO):
+        stored = batch.count()
+        log.info("climate load: read %d anomaly rows, quarantined %d, stored %d (ids %d..%d)",
+                 rows_read, refused.count(), stored, start + 1, start + stored)
     return batch, refused, rows_read
 
 

@@ -95,9 +95,10 @@ def load_species_locations(
     store.append_all(
         {"species": batch.select(*[f.name for f in schemas.SPECIES.fields]), "skipped_assessments": skipped}
     )
-    stored = batch.count()
-    log.info("species load: read %d assessments, skipped %d, stored %d (ids %d..%d)",
-             assessments.count(), skipped.count(), stored, start + 1, start + stored)
+    if log.isEnabledFor(logging.INFO):
+        stored = batch.count()
+        log.info("species load: read %d assessments, skipped %d, stored %d (ids %d..%d)",
+                 assessments.count(), skipped.count(), stored, start + 1, start + stored)
     return batch, skipped
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoledger import schemas, vocab
@@ -85,10 +85,18 @@ def cap_rows(rows: DataFrame, max_rows: int | None) -> DataFrame:
 @dataclass
 class LoadResult:
     rows: DataFrame
-    rows_read: int
+    records: DataFrame
     stored: dict
     first_ids: dict
 
+    @property
+    def rows_read(self) -> int:
+        """Conformed day records considered (records times matching cities).
+
+        Counted on demand, as one more pass over the landed responses.
+        """
+        return self.records.count()
+
     def audit(self, spark: SparkSession) -> DataFrame:
         """Rows read, rows stored and the id range written, per target table."""
         out = []
@@ -106,25 +114,22 @@ def plan_weather_load(
     locations: DataFrame,
     run_dir: str,
     new_weather_only: bool = False,
-) -> tuple[DataFrame, int, int, int]:
+) -> tuple[DataFrame, DataFrame, int, int]:
     """Work out a load without writing to the store.
 
     Returns the materialised rows to store, each carrying its future
     ``weather_id`` (new weather keys) and ``details_id`` (new details keys)
-    in (payload_id, position, location_id) order, the number of conformed
-    day records read (observed while the batch is written, not by another
-    pass) and the two stored maxima. With ``new_weather_only`` only keys missing from
+    in (payload_id, position, location_id) order, the conformed day records
+    and the two stored maxima. With ``new_weather_only`` only keys missing from
     weather are taken, as the capped loads do.
     """
     weather = store.read("weather", schemas.WEATHER)
     details = store.read("weather_details", schemas.WEATHER_DETAILS)
-    observed = Observation("weather_load_input")
-    records = conformed_records(payloads, locations).observe(observed, F.count(F.lit(1)).alias("rows_read"))
+    records = conformed_records(payloads, locations)
     candidates = pending_rows(records, weather, details)
     if new_weather_only:
         candidates = candidates.where("new_weather")
     pending = materialise(spark, candidates, f"{run_dir}/pending")
-    rows_read = int(observed.get.get("rows_read", 0))
     weather_start, details_start = concurrently(lambda: stored_max(weather, "weather_id"), lambda: stored_max(details, "id"))
     weather_ids = assign_dense_ids(
         pending.where("new_weather").select("location_id", "date", "payload_id", "position"), ID_ORDER, weather_start, "weather_id"
@@ -133,7 +138,7 @@ def plan_weather_load(
         pending.where("new_details").select("location_id", "date", "payload_id", "position"), ID_ORDER, details_start, "details_id"
     ).select("location_id", "date", "details_id")
     planned = pending.join(weather_ids, ["location_id", "date"], "left").join(details_ids, ["location_id", "date"], "left")
-    return materialise(spark, planned, f"{run_dir}/planned"), rows_read, weather_start, details_start
+    return materialise(spark, planned, f"{run_dir}/planned"), records, weather_start, details_start
 
 
 def commit_weather_rows(store: TableStore, planned: DataFrame) -> tuple[int, int]:
@@ -173,22 +178,25 @@ def load_weather(
     (details only where missing).
     """
     run_dir = run_dir or new_run_dir(spark, "weather-load")
-    planned, rows_read, weather_start, details_start = plan_weather_load(
+    planned, records, weather_start, details_start = plan_weather_load(
         spark, store, payloads, locations, run_dir, new_weather_only=max_rows is not None
     )
     if max_rows is not None:
         planned = planned.where(F.col("weather_id") <= weather_start + max_rows)
     n_weather, n_details = commit_weather_rows(store, planned)
-    log.info(
-        "weather load: read %d day records; stored %d weather rows (ids %d..%d) and %d details rows (ids %d..%d)",
-        rows_read, n_weather, weather_start + 1, weather_start + n_weather, n_details, details_start + 1, details_start + n_details,
-    )
-    return LoadResult(
+    result = LoadResult(
         rows=planned,
-        rows_read=rows_read,
+        records=records,
         stored={"weather": n_weather, "weather_details": n_details},
         first_ids={"weather": weather_start + 1, "weather_details": details_start + 1},
     )
+    if log.isEnabledFor(logging.INFO):
+        log.info(
+            "weather load: read %d day records; stored %d weather rows (ids %d..%d) and %d details rows (ids %d..%d)",
+            result.rows_read, n_weather, weather_start + 1, weather_start + n_weather,
+            n_details, details_start + 1, details_start + n_details,
+        )
+    return result
 
 
 def drain_weather_loads(
