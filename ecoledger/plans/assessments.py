@@ -8,7 +8,7 @@ and counted per region and category for the conservation-status report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecoledger import vocab
@@ -17,7 +17,10 @@ from ecoledger.functions.text import first_scope, normalise_scope, strip_text
 from ecoledger.operators import conform
 from ecoledger.operators.dedupe import last_values_first_position
 from ecoledger.operators.ids import assign_dense_ids
-from ecoledger.tables import read_table
+from ecoledger.session import new_run_dir
+from ecoledger.sinks.csv import read_lines, write_counts_csv
+from ecoledger.sources.csv import read_counts_csv
+from ecoledger.tables import materialise, read_table
 
 ASSESSMENT_VALUES = ["common_name", "population_trend", "red_list_category", "assessment_scopes"]
 
@@ -111,7 +114,6 @@ def order_regions_categories(spark: SparkSession, region_status: DataFrame) -> D
     Regions come from the four-entry region vocabulary, so ranking them in one
     ordered window is bounded.
     """
-    from pyspark.sql import Window
 
     regions = region_status.select(F.col("region").alias("label")).distinct()
     ranked = regions.select(
@@ -183,9 +185,6 @@ def filter_min_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def species_by_region_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per region and category, also saved as the counts CSV."""
-    from ecoledger.session import new_run_dir
-    from ecoledger.sinks.csv import write_counts_csv
-    from ecoledger.tables import materialise
 
     counts = materialise(
         spark, species_by_region_status(entries(_assessments(spark, data_dir))), f"{new_run_dir(spark, 'region-status')}/counts"
@@ -259,8 +258,6 @@ FROM species_assessments
 
 
 def _write_region_status_csv(spark: SparkSession, data_dir: str) -> str:
-    from ecoledger.session import new_run_dir
-    from ecoledger.sinks.csv import write_counts_csv
 
     path = new_run_dir(spark, "species-counts-csv")
     write_counts_csv(species_by_region_status(entries(_assessments(spark, data_dir))), path)
@@ -269,21 +266,18 @@ def _write_region_status_csv(spark: SparkSession, data_dir: str) -> str:
 
 def sink_counts_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the counts CSV and return its lines as read back, header first."""
-    from ecoledger.sinks.csv import read_lines
 
     return read_lines(spark, _write_region_status_csv(spark, data_dir))
 
 
 def scan_counts_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the counts CSV, then read it back by header name."""
-    from ecoledger.sources.csv import read_counts_csv
 
     return read_counts_csv(spark, _write_region_status_csv(spark, data_dir))
 
 
 def status_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat-map matrix built from the counts CSV as read back."""
-    from ecoledger.sources.csv import read_counts_csv
 
     counts = read_counts_csv(spark, _write_region_status_csv(spark, data_dir)).withColumnRenamed(
         "red_list_name", "red_list_category"

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecoledger import vocab
 from ecoledger.operators.ids import assign_dense_ids
+from ecoledger.session import new_run_dir
+from ecoledger.sinks.json_snapshots import read_snapshot_records, write_snapshot
 from ecoledger.sources import html_pages
-from ecoledger.tables import read_table
+from ecoledger.tables import materialise, read_table
 
 PAGE_SHIFT = 1 << 40
 
@@ -37,8 +41,6 @@ def union_region_series(rows: DataFrame) -> DataFrame:
 
 def extract_anomaly_html_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract anomaly rows; refused rows go to a quarantine folder with their reason."""
-    from ecoledger.session import new_run_dir
-    from ecoledger.tables import materialise
 
     run_dir = new_run_dir(spark, "anomaly-pages")
     rows = materialise(spark, html_pages.anomaly_page_rows(read_table(spark, data_dir, "landed_pages")), f"{run_dir}/rows")
@@ -48,7 +50,6 @@ def extract_anomaly_html_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_species_html_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract species records; refused cards go to a quarantine folder with their reason."""
-    from ecoledger.session import new_run_dir
 
     run_dir = new_run_dir(spark, "species-pages")
     records, rejected = html_pages.extract_species_html(read_table(spark, data_dir, "landed_pages"))
@@ -70,9 +71,7 @@ SNAPSHOTS = {
 
 def write_snapshots(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Write the three JSON snapshots under ``root`` and return their records as read back."""
-    from functools import reduce
 
-    from ecoledger.sinks.json_snapshots import read_snapshot_records, write_snapshot
 
     parts = []
     for snapshot, (table, key) in SNAPSHOTS.items():
@@ -83,6 +82,5 @@ def write_snapshots(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 
 
 def sink_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ecoledger.session import new_run_dir
 
     return write_snapshots(spark, data_dir, new_run_dir(spark, "json-snapshots"))

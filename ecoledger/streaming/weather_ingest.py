@@ -11,8 +11,11 @@ appends nothing twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ecoledger import schemas
 from ecoledger.plans.weather_load import LOAD_COLUMNS, load_weather
@@ -57,8 +60,6 @@ def stream_weather_ingest(
 
 
 def appended_rows(spark: SparkSession, output_dir: str) -> DataFrame:
-    from pyspark.sql import types as T
-
     schema = T.StructType(
         [
             T.StructField("location_id", T.LongType()),
@@ -79,6 +80,4 @@ def appended_rows(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _token() -> str:
-    import uuid
-
     return uuid.uuid4().hex[:8]
