@@ -134,8 +134,10 @@ def load_species_by_offset(
 
 def _slice_runs(spark: SparkSession, rows: DataFrame, run_col, path: str) -> dict[int, int]:
     """Write rows partitioned by run number; returns rows per run."""
-    rows.withColumn("run", run_col).write.partitionBy("run").parquet(path)
-    return {r["run"]: r["n"] for r in spark.read.parquet(path).groupBy("run").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sliced = rows.withColumn("run", run_col)
+    sliced.write.partitionBy("run").parquet(path)
+    written = spark.read.schema(sliced.schema).parquet(path)
+    return {r["run"]: r["n"] for r in written.groupBy("run").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
 def drain_offset_loads(spark: SparkSession, store: TableStore, series: DataFrame, assessments: DataFrame, n: int = vocab.LOAD_BATCH_ROWS) -> DataFrame:

@@ -213,12 +213,11 @@ def drain_weather_loads(
     run_dir = new_run_dir(spark, "weather-drain")
     planned, _, weather_start, _ = plan_weather_load(spark, store, payloads, locations, run_dir, new_weather_only=True)
     slices_dir = f"{run_dir}/slices"
-    planned.withColumn("run", ((F.col("weather_id") - weather_start - 1) / max_rows).cast("long") + 1).write.partitionBy(
-        "run"
-    ).parquet(slices_dir)
+    sliced = planned.withColumn("run", ((F.col("weather_id") - weather_start - 1) / max_rows).cast("long") + 1)
+    sliced.write.partitionBy("run").parquet(slices_dir)
     sizes = {
         r["run"]: (r["n_weather"], r["n_details"])
-        for r in spark.read.parquet(slices_dir)
+        for r in spark.read.schema(sliced.schema).parquet(slices_dir)
         .groupBy("run")
         .agg(F.count(F.lit(1)).alias("n_weather"), F.count(F.when(F.col("new_details"), 1)).alias("n_details"))
         .collect()
