@@ -56,13 +56,21 @@ def _stored_keys(table: DataFrame, flag: str) -> DataFrame:
     return table.select("location_id", "date").distinct().withColumn(flag, F.lit(True))
 
 
-def pending_rows(records: DataFrame, weather: DataFrame, details: DataFrame) -> DataFrame:
+def pending_rows(
+    records: DataFrame, weather: DataFrame, details: DataFrame, date_range: tuple | None = None
+) -> DataFrame:
     """Winning records whose key is missing from weather or from weather_details.
 
     Each table is checked on its own, so a half-finished earlier write is
-    repaired by the next run.
+    repaired by the next run. ``date_range`` (first and last day of the
+    records) narrows the stored keys read: the filter reaches the parquet
+    scans, whose min/max statistics skip row groups of other days.
     """
     winners = first_arrivals(records)
+    if date_range is not None:
+        low, high = date_range
+        weather = weather.where(F.col("date").between(low, high))
+        details = details.where(F.col("date").between(low, high))
     flagged = (
         winners.join(_stored_keys(weather, "_in_weather"), ["location_id", "date"], "left")
         .join(_stored_keys(details, "_in_details"), ["location_id", "date"], "left")
@@ -127,7 +135,9 @@ def plan_weather_load(
     weather = store.read("weather", schemas.WEATHER)
     details = store.read("weather_details", schemas.WEATHER_DETAILS)
     records = conformed_records(payloads, locations)
-    candidates = pending_rows(records, weather, details)
+    days = materialise(spark, records.select("location_id", "date", "payload_id", "position", *VALUE_COLUMNS), f"{run_dir}/records")
+    bounds = days.agg(F.min("date"), F.max("date")).first()
+    candidates = pending_rows(days, weather, details, (bounds[0], bounds[1]) if bounds[0] is not None else None)
     if new_weather_only:
         candidates = candidates.where("new_weather")
     pending = materialise(spark, candidates, f"{run_dir}/pending")
@@ -139,7 +149,7 @@ def plan_weather_load(
         pending.where("new_details").select("location_id", "date", "payload_id", "position"), ID_ORDER, details_start, "details_id"
     ).select("location_id", "date", "details_id")
     planned = pending.join(weather_ids, ["location_id", "date"], "left").join(details_ids, ["location_id", "date"], "left")
-    return materialise(spark, planned, f"{run_dir}/planned"), records, weather_start, details_start
+    return materialise(spark, planned, f"{run_dir}/planned"), days, weather_start, details_start
 
 
 def commit_weather_rows(store: TableStore, planned: DataFrame) -> tuple[int, int]:
@@ -163,6 +173,30 @@ def commit_weather_rows(store: TableStore, planned: DataFrame) -> tuple[int, int
     return n_weather, n_details
 
 
+def commit_missing_weather_rows(store: TableStore, planned: DataFrame) -> None:
+    """Append only the planned rows whose key is not stored yet.
+
+    Used when a batch may be replayed after a partial append: re-appending
+    the same plan then adds what is missing and nothing twice.
+    """
+    keys = ["location_id", "date"]
+    bounds = planned.agg(F.min("date"), F.max("date")).first()
+    if bounds[0] is None:
+        return
+
+    def stored(name, schema):
+        return store.read(name, schema).where(F.col("date").between(bounds[0], bounds[1])).select(*keys)
+
+    weather_rows = planned.where("new_weather").join(stored("weather", schemas.WEATHER), keys, "left_anti")
+    details_rows = planned.where("new_details").join(stored("weather_details", schemas.WEATHER_DETAILS), keys, "left_anti")
+    store.append_all(
+        {
+            "weather": weather_rows.select("weather_id", "location_id", "date", "temperature", "humidity", "precipitation"),
+            "weather_details": details_rows.select(F.col("details_id").alias("id"), "location_id", "date", "wind_speed"),
+        }
+    )
+
+
 def load_weather(
     spark: SparkSession,
     store: TableStore,

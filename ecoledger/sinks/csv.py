@@ -8,9 +8,15 @@ and category, so the single output file is written by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecoledger.operators.ids import assign_dense_ids
+
+# monotonically_increasing_id puts the partition index above bit 33, so
+# buckets of this width are exactly the read partitions.
+PARTITION_SPAN = 1 << 33
+
 COUNTS_HEADER = ["Region", "Red List Name", "Species Count"]
 
 CSV_OPTIONS = {
@@ -41,4 +47,4 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\r\n") -> DataFr
     """
     text = spark.read.option("lineSep", line_sep).text(path)
     ordered = text.select(F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
-    return ordered.select(F.row_number().over(Window.orderBy("_pos")).cast("long").alias("line_no"), "line")
+    return assign_dense_ids(ordered, ["_pos"], id_column="line_no", bucket_width=PARTITION_SPAN).select("line_no", "line")

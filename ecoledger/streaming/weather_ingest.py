@@ -5,8 +5,8 @@ micro-batch runs the batch weather load against the tables as earlier
 batches left them: the first arrival of a (city, day) key wins and nothing
 is dropped for arriving late, so there is no watermark. The stream's state
 is the store itself plus the checkpoint; a restarted query resumes after the
-last committed batch, and a re-run batch finds its keys already stored and
-appends nothing twice.
+last committed batch. A batch replayed after a failure reuses the plan it
+published under its batch id and appends only the keys still missing.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ecoledger import schemas
-from ecoledger.plans.weather_load import LOAD_COLUMNS, load_weather
+from ecoledger.plans.weather_load import LOAD_COLUMNS, commit_missing_weather_rows, plan_weather_load
 from ecoledger.tables import TableStore
 
 
@@ -44,9 +45,24 @@ def stream_weather_ingest(
     )
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        result = load_weather(spark, store, batch, locations, run_dir=f"{output_dir}/_batches/{batch_id}-{_token()}")
-        result.rows.select(*LOAD_COLUMNS).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            f"{output_dir}/appended"
+        # A batch can be replayed after a failure. Its plan is published
+        # once under its batch id and reused, the store only receives keys it
+        # lacks, and the batch's output partition is replaced, so a replay
+        # neither repeats nor loses rows.
+        stage = f"{output_dir}/_batches/{batch_id}"
+        planned = _published_plan(spark, f"{stage}/planned")
+        if planned is None:
+            fresh, _, _, _ = plan_weather_load(spark, store, batch, locations, f"{stage}/attempt-{uuid.uuid4().hex[:8]}")
+            fresh.write.mode("overwrite").parquet(f"{stage}/planned")
+            planned = spark.read.parquet(f"{stage}/planned")
+        commit_missing_weather_rows(store, planned)
+        (
+            planned.select(*LOAD_COLUMNS)
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{output_dir}/appended")
         )
 
     query = (
@@ -75,9 +91,13 @@ def appended_rows(spark: SparkSession, output_dir: str) -> DataFrame:
     )
     try:
         return spark.read.schema(schema).parquet(f"{output_dir}/appended").select(*LOAD_COLUMNS)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], schema).select(*LOAD_COLUMNS)
 
 
-def _token() -> str:
-    return uuid.uuid4().hex[:8]
+def _published_plan(spark: SparkSession, path: str) -> DataFrame | None:
+    """The plan written by an earlier attempt of the batch, or None."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

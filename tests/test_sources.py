@@ -172,6 +172,12 @@ def test_stream_equals_batch_and_restarts_without_repeats(spark, sf001):
     batch_store = fresh_store("test-batch-store")
     batch = load_weather(spark, batch_store, payloads, locations).rows
     cols = ["location_id", "date", "temperature", "humidity", "precipitation", "wind_speed", "new_weather", "new_details"]
-    assert rows_of(out) == rows_of(batch.select(*cols))
-    assert rows_of(again) == rows_of(out)
+    out_rows = rows_of(out)
+    assert out_rows == rows_of(batch.select(*cols))
+    assert rows_of(again) == out_rows
     assert rows_of(streamed.read("weather").drop("weather_id")) == rows_of(batch_store.read("weather").drop("weather_id"))
+    stored = rows_of(streamed.read("weather")), rows_of(streamed.read("weather_details"))
+    # A lost checkpoint replays every batch: published plans are reused and nothing is stored twice.
+    replayed = stream_weather_ingest(spark, landing, streamed, locations, f"{run}/checkpoint-lost", f"{run}/out")
+    assert rows_of(replayed) == out_rows
+    assert (rows_of(streamed.read("weather")), rows_of(streamed.read("weather_details"))) == stored
