@@ -181,3 +181,14 @@ def test_stream_equals_batch_and_restarts_without_repeats(spark, sf001):
     replayed = stream_weather_ingest(spark, landing, streamed, locations, f"{run}/checkpoint-lost", f"{run}/out")
     assert rows_of(replayed) == out_rows
     assert (rows_of(streamed.read("weather")), rows_of(streamed.read("weather_details"))) == stored
+
+
+def test_status_matrix_takes_the_later_count_and_fills_zero(spark):
+    from ecoledger.plans.assessments import status_matrix
+
+    counts = spark.createDataFrame(
+        [(1, "globe", "Endangered", 3), (2, "globe", "Endangered", 5), (3, "africa", "Extinct", 1), (4, "africa", "Not Evaluated", 9)],
+        "line_no bigint, region string, red_list_category string, species_count bigint",
+    )
+    rows = [tuple(r) for r in status_matrix(counts).collect()]
+    assert rows == [("africa", 0, 0, 0, 0, 0, 0, 1), ("globe", 0, 0, 0, 5, 0, 0, 0)]
