@@ -51,3 +51,11 @@ def test_scope_aliases_are_broadcast(spark, sf001):
 def test_latest_weather_never_joins_species_to_every_weather_row(spark, sf001):
     optimized = _plan(latest.latest_per_key_job(spark, sf001)).split("== Optimized Logical Plan ==")[1]
     assert "Aggregate [location_id" in optimized
+
+
+def test_statistics_scans_read_only_the_columns_they_use(spark, sf001):
+    plan = _plan(stats.location_stats_job(spark, sf001))
+    schemas = [line for line in plan.splitlines() if "ReadSchema:" in line]
+    weather_scan = [line for line in plan.splitlines() if "weather.parquet" in line and "FileScan" in line]
+    assert weather_scan and all("humidity" not in line and "weather_id" not in line for line in weather_scan)
+    assert all("population_status" not in s and "red_list_category" not in s for s in schemas)
