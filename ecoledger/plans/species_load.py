@@ -177,7 +177,7 @@ def drain_offset_loads(spark: SparkSession, store: TableStore, series: DataFrame
     report.append(("anomalies", len(report) + 1, read, stored))
 
     mark = stored_max(store.read("species", schemas.REGION_SPECIES), "id")
-    slices = species_batch(entries_after(assessments, mark), mark, 1 << 62)
+    slices = entries_after(assessments, mark).select(*[f.name for f in schemas.REGION_SPECIES.fields])
     sizes = _slice_runs(spark, slices, ((F.col("id") - mark - 1) / n).cast("long") + 1, f"{run_dir}/species")
     runs = 0
     for run in range(1, max([0, *sizes]) + 1):
