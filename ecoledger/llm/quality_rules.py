@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecoledger.llm.expressions import SPACES, let, words_of
 from ecoledger.session import new_run_dir
 from ecoledger.tables import materialise, read_table
 
-SPACES = r"[\x20\x09-\x0D]"
 SYMBOLS = "[#*$%&|<>]"
 
 MIN_WORDS = 50
@@ -29,16 +29,6 @@ MAX_HOST_RATE = 0.6
 RULES = ("too_short", "repetitive", "symbol_heavy", "repeated_lines")
 
 
-def let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` evaluated once."""
-    return F.transform(F.array(value), body)[0]
-
-
-def words_of(text: Column) -> Column:
-    """Runs of characters other than ASCII white space."""
-    return F.array_remove(F.split(text, SPACES + "+"), "")
-
-
 def repeated_word_count(words: Column) -> Column:
     """Words covered by three-word windows that occur at least twice in the list."""
 

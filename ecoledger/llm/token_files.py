@@ -14,10 +14,11 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoledger.llm import word_bpe
+from ecoledger.llm.ordered_files import place, with_running_total
 from ecoledger.session import new_run_dir
 from ecoledger.tables import read_table
 from ecoledger.workers import ship_package
@@ -73,7 +74,7 @@ def write_token_files(
 
 def read_positions(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``start``, the tokens of all documents before, from the metadata columns."""
-    return _with_starts(spark, path, spark.read.parquet(path).select("doc_id", "n_tokens", *_place()))
+    return with_running_total(spark, path, spark.read.parquet(path).select("doc_id", "n_tokens", *place()), "n_tokens", "start")
 
 
 def read_checksums(spark: SparkSession, path: str) -> DataFrame:
@@ -90,27 +91,10 @@ def read_checksums(spark: SparkSession, path: str) -> DataFrame:
                 ["doc_id", "n_tokens", "ids_crc32", "file", "row"],
             )
 
-    rows = spark.read.parquet(path).select("doc_id", "tokens", *_place())
+    rows = spark.read.parquet(path).select("doc_id", "tokens", *place())
     id_type = rows.schema["doc_id"].dataType.simpleString()
     summed = rows.mapInArrow(digest, f"doc_id {id_type}, n_tokens long, ids_crc32 long, file string, row long")
-    return _with_starts(spark, path, summed).select("doc_id", "start", "n_tokens", "ids_crc32")
-
-
-def _place():
-    return F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")
-
-
-def _with_starts(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """Add ``start``: running counts within each file, shifted by the files before it (one row per file)."""
-    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
-    files = (
-        spark.read.parquet(path)
-        .groupBy(F.col("_metadata.file_name").alias("file"))
-        .agg(F.sum("n_tokens").alias("size"))
-        .select("file", F.coalesce(F.sum("size").over(before(Window.orderBy("file"))), F.lit(0)).alias("shift"))
-    )
-    within = F.coalesce(F.sum("n_tokens").over(before(Window.partitionBy("file").orderBy("row"))), F.lit(0))
-    return rows.withColumn("within", within).join(files, "file").withColumn("start", F.col("shift") + F.col("within")).drop("file", "row", "within", "shift")
+    return with_running_total(spark, path, summed, "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
