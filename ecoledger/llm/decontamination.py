@@ -27,6 +27,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecoledger.llm.batches import slices
 from ecoledger.session import new_run_dir
 from ecoledger.tables import materialise, read_table
 from ecoledger.workers import ship_package
@@ -123,14 +124,12 @@ class Passages:
         return np.add.reduceat(rows[self.term] * self.value[:, None], self.begins, axis=0)
 
 
-def _documents(batches, rows: int = 500) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _documents(batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the reduced documents: the slice, all its word ids, and where each document's begin."""
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            part = batch.slice(at, rows)
-            column = part.column("words")
-            ends = np.asarray(column.offsets)
-            yield part, np.asarray(column.values)[ends[0] : ends[-1]], ends - ends[0]
+    for part in slices(batches):
+        column = part.column("words")
+        ends = np.asarray(column.offsets)
+        yield part, np.asarray(column.values)[ends[0] : ends[-1]], ends - ends[0]
 
 
 def _reduce_documents(docs: DataFrame, block: Block, path: str) -> DataFrame:
@@ -139,12 +138,9 @@ def _reduce_documents(docs: DataFrame, block: Block, path: str) -> DataFrame:
 
     def reduce(batches):
         get = shared.value.get
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = [[get(w, 0) for w in words(t)] for t in batch.column("text").slice(at, 500).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, 500), pa.array(rows, pa.list_(pa.int32()))], ["doc_id", "words"]
-                )
+        for batch in slices(batches):
+            rows = [[get(w, 0) for w in words(t)] for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.list_(pa.int32()))], ["doc_id", "words"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return materialise(docs.sparkSession, docs.mapInArrow(reduce, f"doc_id {id_type}, words array<int>"), path)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
+from ecoledger.llm.batches import slices
 from ecoledger.workers import ship_package
 
 SHINGLE_WORDS = 4
@@ -50,7 +51,7 @@ def fingerprint_documents(
     ship_package(docs.sparkSession)
 
     def compute(batches):
-        for batch in batches:
+        for batch in slices(batches):
             prints = [fingerprint(t or "", shingle_words) for t in batch.column("text").to_pylist()]
             bits = pa.array(np.array(prints, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits], ["doc_id", "fingerprint"])

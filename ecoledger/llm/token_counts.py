@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoledger.llm import word_bpe
+from ecoledger.llm.batches import slices
 from ecoledger.tables import read_table
 from ecoledger.workers import ship_package
 
@@ -50,7 +51,7 @@ def count_tokens(
 
     def count(batches):
         bpe = word_bpe.load(tokenizer_path)
-        for batch in batches:
+        for batch in slices(batches):
             tables = [bpe.prefix_deltas(t or "") for t in batch.column("text").to_pylist()]
             totals = [prefix_tokens(t, len(t) // 2) for t in tables]
             fits = [len(t) // 2 if n <= budget else longest_prefix(t, budget) for t, n in zip(tables, totals)]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoledger.llm import word_bpe
+from ecoledger.llm.batches import slices
 from ecoledger.llm.ordered_files import place, with_running_total
 from ecoledger.session import new_run_dir
 from ecoledger.tables import read_table
@@ -55,14 +56,12 @@ def write_token_files(
 
     def encode(batches):
         bpe = word_bpe.load(tokenizer_path)
-        for batch in batches:
-            ids, texts = batch.column("doc_id"), batch.column("text")
-            for at in range(0, len(batch), 500):
-                parts = [bpe.encode(t or "") + end for t in texts.slice(at, 500).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(at, 500), pa.array([len(p) // 4 for p in parts], pa.int64()), list_column(parts)],
-                    ["doc_id", "n_tokens", "tokens"],
-                )
+        for batch in slices(batches):
+            parts = [bpe.encode(t or "") + end for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(p) // 4 for p in parts], pa.int64()), list_column(parts)],
+                ["doc_id", "n_tokens", "tokens"],
+            )
 
     rows = docs.select(docs[id_column].alias("doc_id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("tie"))
     id_type = rows.schema["doc_id"].dataType.simpleString()

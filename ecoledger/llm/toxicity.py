@@ -24,6 +24,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecoledger.llm.batches import slices
 from ecoledger.session import new_run_dir
 from ecoledger.tables import materialise, read_table
 from ecoledger.workers import ship_package
@@ -138,7 +139,7 @@ def with_features(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
 
     def measure(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows = [shared.value.features(t or "") for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in others), pa.array(rows, pa.list_(pa.float64()))], [*others, "features"]
