@@ -23,8 +23,3 @@ def first_scope(scopes: Column) -> Column:
 def normalise_scope(scope: Column) -> Column:
     """Lower-case and drop U+0020 spaces (other white space stays)."""
     return F.replace(F.lower(scope), F.lit(" "), F.lit(""))
-
-
-def contains_text(haystack: Column, needle: Column) -> Column:
-    """Literal, case-sensitive containment; an empty needle always matches."""
-    return F.contains(haystack, needle)

@@ -27,7 +27,3 @@ def seed_dimension(store: TableStore, name: str, label_column: str, labels: list
     if rows:
         store.append(name, spark.createDataFrame(rows, f"id bigint, {label_column} string"))
     return len(rows)
-
-
-def read_dimension(store: TableStore, name: str, label_column: str):
-    return store.read(name, schemas.label_dimension(label_column)).select("id", F.col(label_column))

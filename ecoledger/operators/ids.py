@@ -31,9 +31,13 @@ def assign_dense_ids(
     start: int = 0,
     id_column: str = "id",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    sections: tuple[str, ...] = (),
 ) -> DataFrame:
     """Number rows 1, 2, ... in ``order_by`` order, plus ``start``.
 
+    ``sections`` are columns without nulls that come before ``order_by`` in the
+    order; every bucket lies within one section.
+
     ``order_by[0]`` must be numeric; buckets are its value divided by
     ``bucket_width``, so bucket order agrees with row order. ``start`` is
     the stored high-water mark (see stored_max).
@@ -41,24 +45,24 @@ def assign_dense_ids(
     lead = order_by[0]
     bucketed = rows.withColumn("_bucket", F.expr(f"`{lead}` div {int(bucket_width)}"))
     ranked = bucketed.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by))
+        "_rank", F.row_number().over(Window.partitionBy(*sections, "_bucket").orderBy(*order_by))
     )
     offsets = (
-        bucketed.groupBy("_bucket")
+        bucketed.groupBy(*sections, "_bucket")
         .agg(F.count(F.lit(1)).alias("_size"))
         .withColumn(
             "_offset",
             F.coalesce(
                 F.sum("_size").over(
-                    Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+                    Window.orderBy(*sections, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
                 ),
                 F.lit(0),
             ),
         )
-        .select("_bucket", "_offset")
+        .select(*sections, "_bucket", "_offset")
     )
     return (
-        ranked.join(offsets, "_bucket")
+        ranked.join(offsets, [*sections, "_bucket"])
         .withColumn(id_column, (F.lit(int(start)) + F.col("_offset") + F.col("_rank")).cast("long"))
         .drop("_bucket", "_rank", "_offset")
     )

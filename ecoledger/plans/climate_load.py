@@ -99,7 +99,8 @@ def load_climate(
     start = stored_max(climate, "id")
     batch = materialise(spark, assign_dense_ids(rows, ["seq", "location_id"], start, "id"), f"{run_dir}/batch")
     refused = materialise(spark, rejects(cast_anomaly(series), series), f"{run_dir}/rejects")
-    store.append_all({"climate": batch.select(*[f.name for f in schemas.CLIMATE.fields]), "climate_rejects": refused})
+    new_refused = materialise(spark, store.unseen("climate_rejects", refused, "seq"), f"{run_dir}/new_rejects")
+    store.append_all({"climate": batch.select(*[f.name for f in schemas.CLIMATE.fields]), "climate_rejects": new_refused})
     rows_read = series.count()
     if log.isEnabledFor(logging.INFO):
         stored = batch.count()

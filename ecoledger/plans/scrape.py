@@ -14,16 +14,14 @@ from ecoledger.sinks.json_snapshots import read_snapshot_records, write_snapshot
 from ecoledger.sources import html_pages
 from ecoledger.tables import materialise, read_table
 
-PAGE_SHIFT = 1 << 40
-
 
 def union_region_series(rows: DataFrame) -> DataFrame:
     """Concatenate every region's extracted rows into one numbered series.
 
     Regions come in vocabulary order, then any other region by name; within a
     region, page then row order. Repeats are kept. Regions are ranked on the
-    small table of distinct names, then (rank, page) forms one numeric key so
-    numbering is spread over buckets rather than one task.
+    small table of distinct names, and rows are numbered in buckets of pages
+    within each rank rather than in one task.
     """
     known = F.array_position(F.array(*[F.lit(r) for r in vocab.REGIONS]), F.col("region"))
     regions = rows.select("region").distinct().select(
@@ -32,10 +30,10 @@ def union_region_series(rows: DataFrame) -> DataFrame:
             Window.orderBy(F.when(known > 0, known).otherwise(F.lit(len(vocab.REGIONS) + 1)), "region")
         ).alias("_region_rank"),
     )
-    keyed = rows.join(regions, "region").withColumn(
-        "_order", F.col("_region_rank").cast("long") * F.lit(PAGE_SHIFT) + F.col("page_id")
+    keyed = rows.join(regions, "region")
+    numbered = assign_dense_ids(
+        keyed, ["page_id", "row_position"], start=-1, id_column="seq", sections=("_region_rank",)
     )
-    numbered = assign_dense_ids(keyed, ["_order", "row_position"], start=-1, id_column="seq")
     return numbered.select("seq", "region", "year", "anomaly")
 
 
@@ -52,14 +50,15 @@ def extract_species_html_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract species records; refused cards go to a quarantine folder with their reason."""
 
     run_dir = new_run_dir(spark, "species-pages")
-    records, rejected = html_pages.extract_species_html(read_table(spark, data_dir, "landed_pages"))
+    cards = materialise(spark, html_pages.species_page_cards(read_table(spark, data_dir, "landed_pages")), f"{run_dir}/cards")
+    records, rejected = html_pages.species_records(cards)
     rejected.write.parquet(f"{run_dir}/quarantine")
     return records
 
 
 def union_region_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted, _ = html_pages.extract_anomaly_html(read_table(spark, data_dir, "landed_pages"))
-    return union_region_series(accepted)
+    # Numbering reads the rows several times; the pages are parsed once.
+    return union_region_series(extract_anomaly_html_job(spark, data_dir))
 
 
 SNAPSHOTS = {

@@ -58,10 +58,9 @@ def species_location_rows(
         ["population_status", "red_list_category"],
     )
     unnamed = rows.where(F.col("common_name").isNull())
-    candidates = named.select(*SPECIES_LOAD_COLUMNS).unionByName(unnamed.select(*SPECIES_LOAD_COLUMNS))
     stored = species.select("common_name", "location_id")
-    new = candidates.join(stored, ["common_name", "location_id"], "left_anti")
-    return new.select(*SPECIES_LOAD_COLUMNS), skipped
+    new = named.join(stored, ["common_name", "location_id"], "left_anti")
+    return new.select(*SPECIES_LOAD_COLUMNS).unionByName(unnamed.select(*SPECIES_LOAD_COLUMNS)), skipped
 
 
 def cap_new_rows(rows: DataFrame, n: int = vocab.LOAD_BATCH_ROWS) -> DataFrame:
@@ -92,8 +91,9 @@ def load_species_locations(
         rows = cap_new_rows(rows, max_rows)
     start = stored_max(species, "id")
     batch = materialise(spark, assign_dense_ids(rows, ["seq", "location_id"], start, "id"), f"{run_dir}/batch")
+    new_skipped = materialise(spark, store.unseen("skipped_assessments", skipped, "seq"), f"{run_dir}/new_skipped")
     store.append_all(
-        {"species": batch.select(*[f.name for f in schemas.SPECIES.fields]), "skipped_assessments": skipped}
+        {"species": batch.select(*[f.name for f in schemas.SPECIES.fields]), "skipped_assessments": new_skipped}
     )
     if log.isEnabledFor(logging.INFO):
         stored = batch.count()

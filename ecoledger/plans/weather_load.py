@@ -82,15 +82,6 @@ def pending_rows(
     )
 
 
-def cap_rows(rows: DataFrame, max_rows: int | None) -> DataFrame:
-    """At most ``max_rows`` new weather rows, in (payload_id, position, location_id)
-    order; a cap may split one response's cities."""
-    new = rows.where("new_weather")
-    if max_rows is None:
-        return new
-    return new.orderBy(*ID_ORDER).limit(max_rows)
-
-
 @dataclass
 class LoadResult:
     rows: DataFrame

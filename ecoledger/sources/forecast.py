@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ecoledger import schemas, vocab
 from ecoledger.functions import forecast as fx
-from ecoledger.tables import spread
 
 
 def parsed_days(payloads: DataFrame, days: int | None = None, usable_only: bool = True) -> DataFrame:
@@ -24,15 +24,19 @@ def parsed_days(payloads: DataFrame, days: int | None = None, usable_only: bool
     ``days`` restricts to responses for that many days. With ``usable_only``
     responses without a DailyForecasts array are dropped; the record readers
     skip that filter because exploding a NULL array already yields nothing,
-    and a filter on the parsed value would be pushed below the spread and
-    parse every body twice in the scan task.
+    and a filter on the parsed value would parse every body twice.
+
+    Bodies are read as the only element of an array, so text after the
+    response, which a lenient parser would overlook, makes them unreadable.
     """
     ok = payloads.where(F.col("http_status") == 200)
     if days is not None:
         ok = ok.where(F.col("days") == days)
-    parsed = spread(ok).withColumn(
-        "daily", F.from_json("body", schemas.FORECAST_RESPONSE, {"mode": "PERMISSIVE"}).getField("DailyForecasts")
-    )
+    whole = F.concat(F.lit("["), "body", F.lit("]"))
+    responses = F.from_json(whole, T.ArrayType(schemas.FORECAST_RESPONSE), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = ok.withColumn("_responses", responses)
+    only = F.when(F.size("_responses") == 1, F.get("_responses", F.lit(0)))
+    parsed = parsed.withColumn("daily", only.getField("DailyForecasts")).drop("_responses")
     if usable_only:
         parsed = parsed.where(F.col("daily").isNotNull())
     return parsed.drop("body")

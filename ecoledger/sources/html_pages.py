@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecoledger.tables import spread
+from ecoledger.workers import ship_package
 
 ANOMALY_ROWS = "page_id bigint, row_position int, region string, year string, anomaly string, reason string"
 SPECIES_CARDS = (
@@ -116,9 +116,12 @@ class _SpeciesCards(HTMLParser):
             self._card = {"title": None, "subtitle": [], "population": None, "assessment": None, "category": None}
             self.cards.append(self._card)
             self._field = None
+            self._depth = 1
             return
         if self._card is None:
             return
+        if tag == "li":
+            self._depth += 1
         if tag == "a" and "species-category" in classes and self._card["category"] is None:
             self._card["category"] = _attr(attrs, "title")
         for (field_tag, field_class), field in self.FIELDS.items():
@@ -135,8 +138,10 @@ class _SpeciesCards(HTMLParser):
         if self._field is not None and tag == self._field[1]:
             self._field = None
         if tag == "li" and self._card is not None:
-            self._card = None
-            self._field = None
+            self._depth -= 1
+            if self._depth == 0:
+                self._card = None
+                self._field = None
 
     def handle_data(self, data):
         if self._card is None or self._field is None:
@@ -196,13 +201,15 @@ def anomaly_page_rows(pages: DataFrame) -> DataFrame:
     anomaly_pages = pages.where(F.col("url").rlike("/series/[^/]+/")).select(
         "page_id", F.regexp_extract("url", "/series/([^/]+)/", 1).alias("region"), "html"
     )
-    return spread(anomaly_pages).mapInPandas(_anomaly_batches, ANOMALY_ROWS)
+    ship_package(pages.sparkSession)
+    return anomaly_pages.mapInPandas(_anomaly_batches, ANOMALY_ROWS)
 
 
 def species_page_cards(pages: DataFrame) -> DataFrame:
     """All cards of species search pages, rejects included."""
     species_pages = pages.where(F.col("url").contains("/search?")).select("page_id", "html")
-    return spread(species_pages).mapInPandas(_species_batches, SPECIES_CARDS)
+    ship_package(pages.sparkSession)
+    return species_pages.mapInPandas(_species_batches, SPECIES_CARDS)
 
 
 def extract_anomaly_html(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -219,7 +226,11 @@ def extract_species_html(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     The first card of a name fixes its position; its values come from its
     last card, in (page_id, card position) order.
     """
-    cards = species_page_cards(pages)
+    return species_records(species_page_cards(pages))
+
+
+def species_records(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same from parsed cards, which are read more than once."""
     accepted = cards.where(F.col("reason").isNull())
     rejected = cards.where(F.col("reason").isNotNull()).select("page_id", "card_position", "reason")
     values = ["common_name", "population_trend", "red_list_category", "scope"]

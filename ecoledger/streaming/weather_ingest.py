@@ -96,8 +96,7 @@ def appended_rows(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _published_plan(spark: SparkSession, path: str) -> DataFrame | None:
-    """The plan written by an earlier attempt of the batch, or None."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The plan that an earlier attempt of the batch wrote to its end, or None."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    complete = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    return spark.read.parquet(path) if complete else None

@@ -7,12 +7,18 @@ table and a failed append can be retried after an anti-join.
 
 from __future__ import annotations
 
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+# Lists which folder holds the current version of a replaced table.
+VERSIONS = "table_versions"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table ``<data_dir>/<name>.parquet``."""
@@ -27,7 +33,13 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder of the table's current version."""
+        try:
+            switches = self.spark.read.parquet(f"{self.root}/{VERSIONS}").where(F.col("name") == name)
+        except AnalysisException:
+            return f"{self.root}/{name}"
+        latest = switches.orderBy(F.desc("switched")).first()
+        return f"{self.root}/{latest.folder if latest else name}"
 
     def exists(self, name: str) -> bool:
         try:
@@ -55,6 +67,10 @@ class TableStore:
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))
 
+    def unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key the table doesn't hold yet; all of them while there is no table."""
+        return rows.join(self.read(name).select(key), key, "left_anti") if self.exists(name) else rows
+
     def append_all(self, batches: dict[str, DataFrame]) -> None:
         """Append to several tables at once, as concurrent Spark jobs; returns
         when every append has committed."""
@@ -64,6 +80,20 @@ class TableStore:
         """Write a new table, or replace one from rows that do not read it."""
         rows.write.mode("overwrite").parquet(self.path(name))
 
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables at once.
+
+        New versions are written beside the old ones; appending one file with
+        their names switches readers over. Until then, and after a failure, the
+        old tables are in place and complete. Old versions are kept.
+        """
+        versions = [(name, f"{name}.{uuid.uuid4().hex[:12]}") for name in tables]
+        write = lambda folder, rows: rows.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        concurrently(*[(lambda f=folder, r=tables[name]: write(f, r)) for name, folder in versions])
+        now = time.time_ns()
+        switch = self.spark.createDataFrame([(now, *v) for v in versions], "switched long, name string, folder string")
+        switch.coalesce(1).write.mode("append").parquet(f"{self.root}/{VERSIONS}")
+
     def seed(self, name: str, rows: DataFrame, schema: T.StructType) -> None:
         """Start a table from a snapshot, cast to its declared schema."""
         self.write(name, rows.select([rows[f.name].cast(f.dataType) for f in schema.fields]))
@@ -86,17 +116,3 @@ def materialise(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before heavy per-row work (JSON or HTML parsing).
-
-    A landed table written as one large row group is read by one task; when a
-    scan yields fewer partitions than the cluster has cores, rows are dealt
-    round-robin across ``defaultParallelism`` partitions. Inputs already split
-    into many files or row groups pass through unchanged.
-    """
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        return rows.repartition(parallelism)
-    return rows

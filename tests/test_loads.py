@@ -1,7 +1,9 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from ecoledger import schemas
 from ecoledger.plans import climate_load, latest, migration, species_load, stats, weather_load
@@ -139,7 +141,7 @@ def test_species_cap_cuts_part_way_and_null_names_all_stay(spark):
     store = _store(spark, {})
     sizes = [species_load.load_species_locations(spark, store, rows, locations, members, max_rows=25)[0].count() for _ in range(3)]
     assert sizes == [25, 15, 0]
-    nulls = _assessments(spark, [(0, "a", None, None, None, None, "Sydney"), (1, "b", None, None, None, None, "Sydney")])
+    nulls = _assessments(spark, [(0, "a", None, None, None, None, "Port Calder"), (1, "b", None, None, None, None, "Port Calder")])
     store = _store(spark, {})
     batch, _ = species_load.load_species_locations(spark, store, nulls, locations, members)
     assert batch.count() == 2
@@ -226,10 +228,32 @@ def test_migration_resumes_after_climate_was_swapped_first(spark, sf001):
     assert migration.is_migrated(store)
 
 
-def test_spread_leaves_split_inputs_alone(spark):
-    from ecoledger.tables import spread
+def test_a_failed_migration_leaves_the_flat_tables_and_can_be_repeated(spark, sf001, monkeypatch):
+    for failing in ("species_names", "climate.", "species."):
+        store = TableStore(spark, new_run_dir(spark, "test-failed-migration"))
+        for name in ("species", "climate"):
+            store.seed(name, spark.read.parquet(f"{sf001}/{name}.parquet"), schemas.LOCATION_STORE[name])
+        before = {t: rows_of(store.read(t)) for t in ("species", "climate")}
+        parquet = DataFrameWriter.parquet
 
-    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide).rdd.getNumPartitions() == wide.rdd.getNumPartitions()
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        def fail(self, path, *args, **kwargs):
+            if path.startswith(f"{store.root}/{failing}"):
+                raise OSError("made-up write failure")
+            return parquet(self, path, *args, **kwargs)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", fail)
+            with pytest.raises(OSError):
+                migration.normalise_schema(spark, store)
+        assert {t: rows_of(store.read(t)) for t in before} == before
+        assert migration.normalise_schema(spark, store) and migration.is_migrated(store)
+
+
+def test_a_second_climate_load_repeats_no_rejects(spark):
+    store = TableStore(spark, new_run_dir(spark, "rejects-test"))
+    store.create("climate", schemas.CLIMATE)
+    series = spark.createDataFrame([(0, "globe", "2001", "0.5"), (1, "globe", "soon", "0.5")], "seq long, region string, year string, anomaly string")
+    members = spark.createDataFrame(MEMBERS, "region string, location_id bigint")
+    for _ in range(2):
+        climate_load.load_climate(spark, store, series, members)
+    assert [r.seq for r in store.read("climate_rejects").collect()] == [1]

@@ -4,12 +4,12 @@ from pyspark.sql import functions as F
 from ecoledger.operators import conform, ids
 from ecoledger.operators.dedupe import first_wins, last_values_first_position
 
-# Made-up city names for the tests, modelled on the twenty core cities.
+# City names made up for the tests; two of them contain "San".
 CITIES = [
-    (1, "Antananarivo"), (2, "Sao Paulo"), (3, "Sydney"), (4, "Cape Town"), (5, "Buenos Aires"),
-    (6, "Jakarta"), (7, "Mumbai"), (8, "Nairobi"), (9, "Lima"), (10, "Bangkok"),
-    (11, "Bogotá"), (12, "Kuala Lumpur"), (13, "Manila"), (14, "San José"), (15, "Auckland"),
-    (16, "Hanoi"), (17, "Delhi"), (18, "Santiago"), (19, "Melbourne"), (20, "Accra"),
+    (1, "Alderwick"), (2, "Bramholt"), (3, "Port Calder"), (4, "Dunmere"), (5, "Eastvale"),
+    (6, "Fernhollow"), (7, "Granby Cross"), (8, "Hollin Bay"), (9, "Ironford"), (10, "Juniper Flats"),
+    (11, "Kestrel Point"), (12, "Lowmarsh"), (13, "Mirefield"), (14, "San Orvello"), (15, "Northwold"),
+    (16, "Oakhaven"), (17, "Pellamy"), (18, "Santorra"), (19, "Tarnbrook"), (20, "Umberley"),
 ]
 MEMBERS = [("globe", i) for i in range(1, 21)] + [("africa", 4), ("africa", 8), ("africa", 20), ("africa", 8)] + [
     ("gulfOfAmerica", i) for i in (2, 5, 9, 11, 18)
@@ -49,7 +49,7 @@ def test_last_values_keep_first_position_and_null_overrides(spark):
 def test_scope_resolution_rules(spark):
     locations = spark.createDataFrame(CITIES, "location_id bigint, city_name string")
     members = spark.createDataFrame(MEMBERS, "region string, location_id bigint")
-    scopes = ["Global", "Pan-Africa", "Eastern Africa", "Mediterranean", "Europe", "Gulf of America", "Persian Gulf", "San", "", "Sydney"]
+    scopes = ["Global", "Pan-Africa", "Eastern Africa", "Mediterranean", "Europe", "Gulf of America", "Persian Gulf", "San", "", "Port Calder"]
     assessments = spark.createDataFrame(
         [(i, s) for i, s in enumerate(scopes)] + [(len(scopes), None)], "seq bigint, assessment_scopes string"
     )
@@ -66,7 +66,7 @@ def test_scope_resolution_rules(spark):
     assert by_scope["Persian Gulf"] == {(None, "none")}
     assert by_scope["San"] == {(14, "name")}
     assert by_scope[""] == {(1, "name")}
-    assert by_scope["Sydney"] == {(3, "name")}
+    assert by_scope["Port Calder"] == {(3, "name")}
     assert by_scope[None] == {(None, "none")}
     assert len(out) == 20 + 3 + 3 + 5 + 1 + 1 + 1 + 1 + 1 + 1 + 1
 

@@ -4,12 +4,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from ecoledger import schemas
+from ecoledger import schemas, vocab
 from ecoledger.plans import scrape
 from ecoledger.plans.weather_load import load_weather
 from ecoledger.session import new_run_dir
 from ecoledger.sinks.csv import read_lines, write_counts_csv
 from ecoledger.sinks.json_snapshots import read_snapshot, write_snapshot
+from ecoledger.sources import forecast, html_pages
 from ecoledger.sources.csv import read_counts_csv
 from ecoledger.sources.documents import read_anomaly_documents, read_species_documents
 from ecoledger.sources.forecast import read_forecast_cache
@@ -108,13 +109,13 @@ def test_species_documents_first_position_last_values(spark):
 def test_forecast_cache_reads_every_record_and_tolerates_corrupt_files(spark):
     root = new_run_dir(spark, "test-cache")
     os.makedirs(root)
-    doc = {"127503_5": [{"Date": "2025-04-22T07:00:00-05:00", "Temperature": {"Maximum": {"Value": 22.0}}, "Day": {"HasPrecipitation": True}}] * 6}
+    doc = {"900077_5": [{"Date": "2031-02-03T07:00:00-05:00", "Temperature": {"Maximum": {"Value": 22.0}}, "Day": {"HasPrecipitation": True}}] * 6}
     with open(f"{root}/c-0.json", "w") as f:
         json.dump(doc, f)
     with open(f"{root}/c-1.json", "w") as f:
-        f.write('{"127503_5": [')
+        f.write('{"900077_5": [')
     rows = read_forecast_cache(spark, root).collect()
-    assert len(rows) == 6 and {r.provider_key for r in rows} == {"127503"} and {r.days for r in rows} == {5}
+    assert len(rows) == 6 and {r.provider_key for r in rows} == {"900077"} and {r.days for r in rows} == {5}
     assert rows[0].wind_speed is None and rows[0].has_precipitation is True
     assert read_forecast_cache(spark, f"{root}/missing").count() == 0
 
@@ -192,3 +193,30 @@ def test_status_matrix_takes_the_later_count_and_fills_zero(spark):
     )
     rows = [tuple(r) for r in status_matrix(counts).collect()]
     assert rows == [("africa", 0, 0, 0, 0, 0, 0, 1), ("globe", 0, 0, 0, 5, 0, 0, 0)]
+
+
+def test_bodies_with_trailing_text_or_single_quotes_are_not_json(spark):
+    good = '{"DailyForecasts": [{"Date": "2031-02-03T07:00:00-05:00"}]}'
+    bodies = [good, good + " xx", good.replace('"', "'"), good + "," + good, "[" + good + "]"]
+    rows = spark.createDataFrame([(i, 200, 5, b) for i, b in enumerate(bodies)], "payload_id long, http_status int, days int, body string")
+    assert [r.payload_id for r in forecast.unwrap_forecast_payload(rows).collect()] == [0]
+
+
+def test_a_list_inside_a_species_card_does_not_end_it():
+    card = (
+        '<li class="list-results__item"><ul><li>made up</li></ul><h2 class="list-results__title">Name</h2>'
+        '<p class="list-results__subtitle">Latin name</p></li>'
+    )
+    parser = html_pages._SpeciesCards()
+    parser.feed(card)
+    assert [c["title"] for c in parser.cards] == ["Name"]
+
+
+def test_series_order_holds_for_large_page_ids(spark):
+    big = (1 << 40) + 5
+    rows = [(big, 1, "globe", 2000, 0.3), (big, 0, "globe", 1999, 0.2), (1, 0, "africa", 1990, 0.1), (2, 0, "globe", 1998, 0.1)]
+    frame = spark.createDataFrame(rows, "page_id long, row_position int, region string, year int, anomaly double")
+    got = [(r.region, r.year) for r in sorted(scrape.union_region_series(frame).collect())]
+    regions = [r for r in vocab.REGIONS if r in ("globe", "africa")]
+    want = {"globe": [("globe", 1998), ("globe", 1999), ("globe", 2000)], "africa": [("africa", 1990)]}
+    assert got == [x for r in regions for x in want[r]]
