@@ -28,7 +28,7 @@ STRETCHES = re.compile(r"[\t\n\r ]+|[^\t\n\r ]+")
 SPECIAL_START = "<|"
 
 # Distinct runs remembered per worker; beyond this the memory starts afresh.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 1_000_000
 # Unbroken stretches of unusual characters up to this length have every prefix encoded on its own.
 MAX_SINGLE_PREFIXES = 64
 
