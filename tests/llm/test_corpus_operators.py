@@ -180,6 +180,36 @@ def test_similar_lines_stay_once(spark, empty):
     assert line_dedup.drop_repeated_lines(spark, empty).count() == 0
 
 
+def test_line_fingerprints_against_plain_python(spark):
+    def majority(hashes):
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    texts = [prose(1, 5), prose(2, 126), prose(3, 127), prose(4, 128), prose(5, 900), "only four words here"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] * 2, "key long, text string")
+    words = sorted({w for t in texts for w in t.lower().split()})
+    hashes = {r.w: r.h % 2**64 for r in spark.createDataFrame([(w,) for w in words], "w string").selectExpr("w", "xxhash64(w) h").collect()}
+    got = {r["at"].key: r.fingerprint % 2**64 for r in line_dedup.fingerprint_lines(docs).collect()}
+    for i, text in enumerate(texts[:5]):
+        line = [hashes[w] for w in text.lower().split()]
+        chunks = [majority(line[k : k + 127]) for k in range(0, len(line), 127)]
+        assert got[i] == majority(chunks)
+    assert len(got) == 5
+
+
+def test_line_groups_against_all_pairs(spark):
+    base = prose(9, 150).split()
+    lines = [" ".join([*base[: 5 * i], "changed", *base[5 * i + 1 :]]) for i in range(30)] + [prose(50 + i, 30) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    prints = {r["at"].key: r.fingerprint % 2**64 for r in line_dedup.fingerprint_lines(docs.withColumnRenamed("doc_id", "key")).collect()}
+    group = list(range(len(lines)))
+    for a, b in combinations(range(len(lines)), 2):
+        # Lines of the first kind differ in two words at most, others in nearly all.
+        if b < 30 and (prints[a] ^ prints[b]).bit_count() <= 3:
+            group = [group[a] if g == group[b] else g for g in group]
+    kept = {r.doc_id for r in line_dedup.drop_repeated_lines(spark, docs).where("n_removed = 0").collect()}
+    assert 20 < len(kept) < 50 and kept == {group.index(g) for g in group}
+
+
 def test_leaked_items_are_found_whole_and_paraphrased(spark, odd, empty):
     items = [(i, " ".join(f"{w}{i}{k}" for k, w in enumerate(WORDS)) + ".") for i in range(6)] + [(9, None), (10, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
