@@ -171,43 +171,53 @@ def test_components_of_a_path_and_a_star(spark):
 
 def test_similar_lines_stay_once(spark, empty):
     line = prose(3, 40)
-    rows = [(1, f"{line}\nshort one"), (2, f"{prose(4, 30)}\n{line.upper()}!"), (3, f"{line.replace('river', 'rivers', 1)}\nshort one"), (4, None), (5, "")]
+    rows = [(1, f"{line}\nshort one"), (2, f"{prose(4, 30)}\n{line.upper()}!"), (3, f"{line.replace('river', 'rivers', 1)}\nshort two"), (4, None), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark, docs).collect()}
-    assert (got[1].n_removed, got[2].n_removed) == (0, 1)
-    assert got[1].text == rows[0][1] and got[2].text == prose(4, 30) and got[3].text.endswith("short one")
+    assert (got[1].n_removed, got[2].n_removed, got[3].n_removed) == (0, 1, 1)
+    assert got[1].text == rows[0][1] and got[2].text == prose(4, 30) and got[3].text == "short two"
     assert got[4].text is None and got[5].text == ""
     assert line_dedup.drop_repeated_lines(spark, empty).count() == 0
 
 
-def test_line_fingerprints_against_plain_python(spark):
-    def majority(hashes):
-        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+def made_up_line(rng, n):
+    return ["".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(2, 9))) for _ in range(n)]
 
-    texts = [prose(1, 5), prose(2, 126), prose(3, 127), prose(4, 128), prose(5, 900), "only four words here"]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] * 2, "key long, text string")
-    words = sorted({w for t in texts for w in t.lower().split()})
-    hashes = {r.w: r.h % 2**64 for r in spark.createDataFrame([(w,) for w in words], "w string").selectExpr("w", "xxhash64(w) h").collect()}
-    got = {r["at"].key: r.fingerprint % 2**64 for r in line_dedup.fingerprint_lines(docs).collect()}
-    for i, text in enumerate(texts[:5]):
-        line = [hashes[w] for w in text.lower().split()]
-        chunks = [majority(line[k : k + 127]) for k in range(0, len(line), 127)]
-        assert got[i] == majority(chunks)
-    assert len(got) == 5
+
+def test_lines_with_a_changed_word_are_found(spark):
+    rng = random.Random(8)
+    lines = [made_up_line(rng, n) for n in (8, 15, 35, 100) for _ in range(50)]
+    # A word in the middle gives way to one of its length, at most a fifth of the line.
+    changed = [[*x[: len(x) // 2], "z" * min(len(x[len(x) // 2]), len(" ".join(x)) // 5), *x[len(x) // 2 + 1 :]] for x in lines]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines + changed)], "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.drop_repeated_lines(spark, docs).where("n_removed = 1").collect()}
+    assert removed <= set(range(200, 400))
+    assert all(len(removed & set(range(at, at + 50))) >= 48 for at in (200, 250, 300, 350))
+
+
+def test_no_two_choices_share_two_min_hashes():
+    chosen = line_dedup.choices()
+    assert len(chosen) == 35 and all(len({*a} & {*b}) < 2 for a, b in combinations(chosen, 2))
 
 
 def test_line_groups_against_all_pairs(spark):
-    base = prose(9, 150).split()
-    lines = [" ".join([*base[: 5 * i], "changed", *base[5 * i + 1 :]]) for i in range(30)] + [prose(50 + i, 30) for i in range(20)]
-    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    prints = {r["at"].key: r.fingerprint % 2**64 for r in line_dedup.fingerprint_lines(docs.withColumnRenamed("doc_id", "key")).collect()}
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    base = made_up_line(random.Random(9), 20)
+    lines = [" ".join([*base[:i], "changed", *base[i + 1 :]]) for i in range(20)] + [prose(50 + i, 12) for i in range(20)]
     group = list(range(len(lines)))
     for a, b in combinations(range(len(lines)), 2):
-        # Lines of the first kind differ in two words at most, others in nearly all.
-        if b < 30 and (prints[a] ^ prints[b]).bit_count() <= 3:
+        if distance(lines[a], lines[b]) <= 0.2 * max(len(lines[a]), len(lines[b])):
             group = [group[a] if g == group[b] else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     kept = {r.doc_id for r in line_dedup.drop_repeated_lines(spark, docs).where("n_removed = 0").collect()}
-    assert 20 < len(kept) < 50 and kept == {group.index(g) for g in group}
+    assert kept == {group.index(g) for g in group}
 
 
 def test_leaked_items_are_found_whole_and_paraphrased(spark, odd, empty):
