@@ -180,6 +180,13 @@ def test_similar_lines_stay_once(spark, empty):
     assert line_dedup.drop_repeated_lines(spark, empty).count() == 0
 
 
+def test_short_and_unspaced_lines_are_compared_too(spark):
+    sentence = "今日は天気がとても良いので公園まで歩いて行きました"
+    rows = [(1, f"All rights reserved.\n{sentence}\n---\n\n}}"), (2, f"all rights reserved\n{sentence}\n---\n\n{{"), (3, sentence.replace("公園", "学校"))]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "\n{", 3: ""}
+
+
 def made_up_line(rng, n):
     return ["".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(2, 9))) for _ in range(n)]
 
