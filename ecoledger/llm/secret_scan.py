@@ -28,7 +28,7 @@ MIN_ASSIGNED = 6
 # taking every run and dropping the short ones would.
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"(?<![0-9a-f])[0-9a-f]{24,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 
 FALSE_DISCOVERY_RATE = 0.1
 # Shares of upper-case letters, lower-case letters, digits and other symbols in random strings.

@@ -125,6 +125,14 @@ def test_secret_spans(spark, odd, empty):
     assert secret_scan.find_secrets(spark, empty).count() == 0
 
 
+def test_keys_after_an_equals_sign_are_found(spark):
+    # Made-up credentials.
+    key = "q7Zt3LmX9vB2nRc8WfKd5HsJ6yTg4PeA"
+    rows = [(1, f"AWS_SECRET_ACCESS_KEY={key}"), (2, f"https://example.org/file?sig={key}&page=2"), (3, f"auth={key}")]
+    got = secret_scan.find_secrets(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [rows[r.doc_id - 1][1][s.start : s.end] for s in r.extra] for r in got} == {1: [key], 2: [key], 3: [key]}
+
+
 def test_mix_meets_its_targets(spark, odd, empty):
     rows = [(i, prose(i, 5 + i % 40), None if i % 7 == 0 else "abc"[i % 3]) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
