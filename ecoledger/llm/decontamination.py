@@ -4,8 +4,7 @@ Documents are cut into overlapping passages, and a randomised singular value
 decomposition of their TF-IDF matrix gives a latent space in which passages and
 benchmark items are compared by cosine. Candidates are then read word by word:
 the longest common subsequence of item and passage must cover most of the item,
-and that of its answer most of the answer. An item without an answer column
-ends with its answer, the last sentence.
+and where the item has an answer in words, that of the answer half of it.
 
 The benchmark is the query set: it is taken in blocks of bounded size, each held
 against all documents. Only words of the block matter to any of these measures,
@@ -43,7 +42,6 @@ MIN_ITEM_SHARE = 0.7
 MIN_ANSWER_SHARE = 0.5
 
 WORDS = re.compile(r"[^\W_]+")
-SENTENCES = re.compile(r"(?<=[.!?])\s+|\n+")
 
 
 def words(text: str | None) -> list[str]:
@@ -76,7 +74,7 @@ class Block:
         vocabulary: dict[str, int] = {}
         numbered = lambda text: [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words(text)]
         items = [numbered(r.text) for r in rows]
-        answers = [numbered(r.answer if r.answer is not None else SENTENCES.split(r.text.strip())[-1]) for r in rows]
+        answers = [numbered(r.answer) for r in rows]
         return cls([r.item_id for r in rows], items, answers, vocabulary)
 
 
@@ -241,8 +239,8 @@ def _search(reduced: DataFrame, block: Block, weights: np.ndarray, basis: np.nda
                 near = words[max(0, start - len(item)) : start + PASSAGE_WORDS + len(item)].tolist()
                 share = common_subsequence(item, near) / len(item)
                 if share >= MIN_ITEM_SHARE and share > best.get((row, i), (0,))[0]:
-                    answer = common_subsequence(answers[i], near) / max(1, len(answers[i]))
-                    if answer >= MIN_ANSWER_SHARE:
+                    answer = common_subsequence(answers[i], near) / len(answers[i]) if answers[i] else None
+                    if answer is None or answer >= MIN_ANSWER_SHARE:
                         best[row, i] = (share, answer, float(cosines[p, i]), start)
             found = [(row, item_ids[i], *b) for (row, i), b in best.items()]
             columns = list(zip(*found)) or [()] * 6
@@ -262,7 +260,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
     """One row per document and benchmark item found in it.
 
     ``item_share`` and ``answer_share`` are the parts of the item and its answer
-    found in order, ``first_word`` is where the passage begins. ``benchmark``
+    found in order (null without an answer in words), ``first_word`` is where the passage begins. ``benchmark``
     has ``item_id``, ``text`` and, if known, ``answer``; items without words
     match nothing. Null and empty documents have no leaks; repeated rows are
     searched each; without documents or items there are no rows. Other columns

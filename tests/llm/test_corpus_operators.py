@@ -250,6 +250,13 @@ def test_leaked_items_are_found_whole_and_paraphrased(spark, odd, empty):
     assert decontamination.find_leaks(spark, docs, benchmark.limit(0)).count() == 0
 
 
+def test_copies_without_their_last_sentence_are_leaks(spark):
+    items = [(i, " ".join(f"{w}{i}" for w in WORDS) + f". The end{i} is near.", answer) for i, answer in enumerate([None, "+", "seven1 words2 not3 there4"])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    docs = spark.createDataFrame([(i, text.split(".")[0]) for i, text, _ in items] + [(9, prose(9, 200))], "doc_id long, text string")
+    assert bag(decontamination.find_leaks(spark, docs, benchmark).select("doc_id", "item_id").collect()) == bag([(0, "0"), (1, "1")])
+
+
 def test_language_on_held_out_documents(spark, sf01, odd, empty):
     rows = language_id.language_id_job(spark, sf01).join(spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out").collect()
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows)
