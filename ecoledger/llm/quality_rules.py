@@ -97,26 +97,35 @@ def measure_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
 def host_verdicts(measured: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """One row per host: documents, shrunk failure rate of each rule, and ``host_kept``.
 
-    The beta prior of a rule comes from the moments of the hosts' rates, less
-    the spread that counting alone explains. Hosts that all agree give a strong
+    The beta prior of a rule comes from how much more its failures vary between
+    hosts than within them, each host counting by its documents, so that many
+    small hosts don't hide a few large ones. Hosts that all agree give a strong
     prior; a single host, or none, gives a weak one.
     """
     hosts = measured.groupBy("host").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(F.col(r).cast("long")).alias(r) for r in RULES]
     )
     moments = hosts.agg(
+        F.count(F.lit(1)).alias("hosts"),
         F.sum("n").alias("n"),
-        F.avg(1 / F.col("n")).alias("inverse"),
+        F.sum(F.col("n").cast("double") * F.col("n")).alias("n_squares"),
         *[F.sum(r).alias(f"{r}_sum") for r in RULES],
-        *[F.var_samp(F.col(r) / F.col("n")).alias(f"{r}_var") for r in RULES],
+        *[F.sum(F.col(r).cast("double") * F.col(r) / F.col("n")).alias(f"{r}_squares") for r in RULES],
     ).first()
+    n, others = moments["n"] or 0, moments["hosts"] - 1
     kept = F.lit(True)
     rates = {}
     for rule in RULES:
-        mean = ((moments[f"{rule}_sum"] or 0) + 0.5) / ((moments["n"] or 0) + 1)
-        noise = mean * (1 - mean) * (moments["inverse"] or 0)
-        spread = max((moments[f"{rule}_var"] or 0) - noise, 1e-4)
-        strength = min(max(mean * (1 - mean) / spread - 1, 2.0), 1000.0)
+        failures = moments[f"{rule}_sum"] or 0
+        mean = (failures + 0.5) / (n + 1)
+        strength = 2.0
+        if others > 0:
+            between = (moments[f"{rule}_squares"] - failures * failures / n) / others
+            within = (failures - moments[f"{rule}_squares"]) / (n - others - 1) if n > others + 1 else mean * (1 - mean)
+            size = (n - moments["n_squares"] / n) / others
+            # The correlation of two documents of a host is 1 / (strength + 1).
+            alike = (between - within) / max(between + (size - 1) * within, 1e-12)
+            strength = min(max(1 / max(alike, 1e-4) - 1, 2.0), 1000.0)
         rates[f"{rule}_rate"] = (F.col(rule) + mean * strength) / (F.col("n") + strength)
         kept = kept & (rates[f"{rule}_rate"] <= max_rate)
     return hosts.select("host", "n", *[c.alias(k) for k, c in rates.items()], kept.alias("host_kept"))

@@ -110,6 +110,15 @@ def test_a_bad_host_takes_its_documents_along(spark):
     }
 
 
+def test_a_few_bad_hosts_among_many_small_ones(spark):
+    small = spark.range(20_000).selectExpr("concat('small', id) host", "explode(sequence(1, 1 + id % 4)) i").selectExpr("host", "xxhash64(host, i) % 20 = 0 broken")
+    bad = spark.range(20 * 500).selectExpr("concat('bad', id % 20) host", "true broken")
+    measured = small.union(bad).selectExpr("host", "false too_short", "false repetitive", "broken symbol_heavy", "false repeated_lines")
+    verdicts = quality_rules.host_verdicts(measured)
+    assert verdicts.where("host like 'bad%' and host_kept").count() == 0
+    assert verdicts.where("host like 'small%' and host_kept").count() > 18_000
+
+
 def test_secret_spans(spark, odd, empty):
     # Made-up credentials.
     text = "é password: hunter22 AKIA" + "Q7" * 9 + " " + "0123456789abcdef" * 2 + " token=abc api_key = 'k3y-value'"
