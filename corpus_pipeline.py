@@ -14,8 +14,10 @@ from ecoledger.tables import materialise, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any text in a language."""
+    """Drop documents without any text in a language; without labels to learn languages from, those without letters."""
     filters = language_id.learn_languages(docs)
+    if not filters.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
     judged = language_id.identify_languages(docs, filters)
     return judged.where(judged["lang_pred"] != language_id.UNKNOWN).select(*docs.columns)
 

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ecoledger.llm import (
     components,
     decontamination,
@@ -266,6 +267,11 @@ def test_copies_without_their_last_sentence_are_leaks(spark):
     assert bag(decontamination.find_leaks(spark, docs, benchmark).select("doc_id", "item_id").collect()) == bag([(0, "0"), (1, "1")])
 
 
+def test_unlabelled_documents_pass_the_language_stage(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "日本語", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_language_on_held_out_documents(spark, sf01, odd, empty):
     rows = language_id.language_id_job(spark, sf01).join(spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out").collect()
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows)
