@@ -5,10 +5,6 @@ that ends there differs from the prefix before. Truncation and budget questions
 ("how much of this text fits into 2,048 tokens?") are then sums over the table;
 nothing is encoded again. Tables are built by dynamic programming per distinct
 run of characters (see word_bpe).
-
-In unbroken stretches of more than 64 unusual characters (no white space, and
-neither ASCII nor Latin-1 letters throughout), counts inside the stretch follow
-the token ends of the whole stretch; counts at its end are exact.
 """
 
 from __future__ import annotations

@@ -5,7 +5,8 @@ each digit and each run of other characters on its own. Tokens of a text are
 therefore the tokens of its runs in order, and a worker needs to encode each
 distinct run once. Runs of plain characters (ASCII and the accented letters of
 Latin-1) are found here; everything else, special strings included, is handed
-to the tokenizers library one unbroken stretch at a time.
+to the tokenizers library one unbroken stretch at a time, and split into runs
+only to count the tokens of its prefixes.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ import os
 import re
 import struct
 import sys
+from bisect import bisect_right
 from itertools import accumulate
 from operator import sub
+from unicodedata import is_normalized, normalize
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 LETTERS = "a-zß-öø-ÿ"
@@ -26,11 +30,13 @@ RUNS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[0-9]|[\t\n\r ]+|[^\t\n\
 PLAIN = re.compile(r"[\t\n\r\x20-~À-ÖØ-öø-ÿ]*")
 STRETCHES = re.compile(r"[\t\n\r ]+|[^\t\n\r ]+")
 SPECIAL_START = "<|"
+# The runs of any text once it is composed and lower-cased, and the characters that may be composed with each other.
+ALL_RUNS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)|\p{L}+|\p{N}|\p{White_Space}+|[^\p{White_Space}\p{L}\p{N}]+")
+CLUSTERS = regex.compile(r"\X")
+BLANK = regex.compile(r"\p{White_Space}")
 
 # Distinct runs remembered per worker; beyond this the memory starts afresh.
 MAX_REMEMBERED = 1_000_000
-# Unbroken stretches of unusual characters up to this length have every prefix encoded on its own.
-MAX_SINGLE_PREFIXES = 64
 
 
 def runs_of(text: str) -> list[str]:
@@ -77,7 +83,10 @@ class WordBpe:
         self.ids = Remembered(self._ids)
         self.deltas = Remembered(self._deltas)
         with open(path, encoding="utf-8") as f:
-            model = json.load(f)["model"]
+            content = json.load(f)
+        model = content["model"]
+        special = "|".join(re.escape(t["content"]) for t in content["added_tokens"])
+        self.special = re.compile(f"({special})" if special else "((?!))")
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
         self.made_of = {a + b: (a, b) for a, b in reversed(self.ranks)}
@@ -115,7 +124,8 @@ class WordBpe:
         if run[0] in "\t\n\r ":
             return bytes(2 * len(run))
         if not PLAIN.fullmatch(run) or SPECIAL_START in run:
-            counts = self._library_prefixes(run)
+            counts = self._stretch_prefixes(run)
+            counts[-1] = len(self._library(run).ids)
         elif run[0] == "'" and run[1:].isalpha():
             counts = self._library_prefixes(run)
         else:
@@ -123,16 +133,54 @@ class WordBpe:
         return struct.pack(f"<{len(counts)}h", *map(sub, counts, [0, *counts]))
 
     def _library_prefixes(self, run: str) -> list[int]:
-        if len(run) <= MAX_SINGLE_PREFIXES:
-            return [len(self._library(run[:i]).ids) for i in range(1, len(run) + 1)]
-        encoded = self._library(run)
-        ends = np.bincount([end for _, end in encoded.offsets], minlength=len(run) + 1)
-        counts = np.cumsum(ends)[1:]
-        counts[-1] = len(encoded.ids)
-        return counts.tolist()
+        return [len(self._library(run[:i]).ids) for i in range(1, len(run) + 1)]
+
+    def _stretch_prefixes(self, stretch: str) -> list[int]:
+        """Token counts of all prefixes of an unbroken stretch; a special string is ordinary text until its last character."""
+        parts = self.special.split(stretch)
+        counts, before = [], 0
+        for text, special in zip(parts[::2], [*parts[1::2], ""]):
+            inside = self._text_prefixes(text + special[:-1])
+            counts += [before + n for n in inside]
+            before += inside[len(text) - 1] if text else 0
+            if special:
+                before += 1
+                counts.append(before)
+        return counts
+
+    def _text_prefixes(self, text: str) -> list[int]:
+        """Token counts of all prefixes of a text without special strings, run by run."""
+        lower = lambda t: "".join(c.lower() for c in normalize("NFC", t))
+        clusters = text if is_normalized("NFC", text) else CLUSTERS.findall(text)
+        lowered = [lower(c) for c in clusters]
+        whole = "".join(lowered)
+        counts, begins = [0], [0]
+        for run in ALL_RUNS.findall(whole):
+            if BLANK.match(run):
+                own = [0] * len(run)
+            elif run[0] == "'" and run[1:].isalpha():
+                own = self._library_prefixes(run)
+            else:
+                own = self._prefix_counts(run)
+            before = counts[-1]
+            counts += [before + n for n in own]
+            begins.append(len(counts) - 1)
+        found, at = [], 0
+        for cluster, shown in zip(clusters, lowered):
+            for i in range(1, len(cluster)):
+                part = lower(cluster[:i])
+                if shown.startswith(part):
+                    found.append(counts[at + len(part)])
+                else:
+                    # Not yet composed as in the whole text: encoded anew from the run before the last.
+                    begin = begins[max(0, bisect_right(begins, max(0, at - 1)) - 2)]
+                    found.append(counts[begin] + len(self._library(whole[begin:at] + part).ids))
+            at += len(shown)
+            found.append(counts[at])
+        return found
 
     def _prefix_counts(self, run: str) -> list[int]:
-        """Token counts of all prefixes of a plain run, by dynamic programming.
+        """Token counts of all prefixes of a run, by dynamic programming.
 
         A prefix's encoding is a shorter prefix's encoding plus one last token,
         namely the token that merging would leave beside the one before it.

@@ -66,6 +66,18 @@ def test_prefix_counts_equal_encoding_each_prefix():
         assert token_counts.longest_prefix(deltas, 3) == max((i + 1 for i, c in enumerate(counts) if c <= 3), default=0)
 
 
+def test_prefix_counts_of_long_unspaced_texts():
+    bpe = word_bpe.load(word_bpe.tokenizer_file())
+    texts = [
+        "今日は天気がとても良いので、公園まで歩いて行きました。そこで友達に会い、一緒にお茶を飲みながら長い時間話をしました。とても楽しい一日でした。また来週も会う約束をしました。",
+        "วันนี้อากาศดีมากฉันจึงเดินไปที่สวนสาธารณะและได้พบกับเพื่อนเก่าที่ไม่ได้เจอกันมานานเราคุยกันและดื่มชาด้วยกันอย่างมีความสุข",
+        "“It’s”—İstanbul'ré<|endoftext|>ガギグ\u3000Ωmega²³!<|endo" + "がき'll\u00a0é…" * 8,
+    ]
+    for text in texts:
+        counts = np.cumsum(np.frombuffer(bpe.prefix_deltas(text), "<i2"))
+        assert counts.tolist() == [len(bpe.tokenizer.encode(text[:i], add_special_tokens=False).ids) for i in range(1, len(text) + 1)]
+
+
 def test_token_counts_of_odd_rows(odd, empty):
     bpe = word_bpe.load(word_bpe.tokenizer_file())
     size = lambda t: len(bpe.tokenizer.encode(t or "", add_special_tokens=False).ids)
