@@ -35,8 +35,12 @@ ALL_RUNS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)|\p{L}+|\p{N}|\p{White_Space}+|[
 CLUSTERS = regex.compile(r"\X")
 BLANK = regex.compile(r"\p{White_Space}")
 
-# Distinct runs remembered per worker; beyond this the memory starts afresh.
+# Pairs of tokens, and bytes of runs with their values, remembered per worker; beyond this the memory starts afresh.
 MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED_BYTES = 256 << 20
+# What an entry takes besides its characters; longer runs hardly ever come back.
+ENTRY_BYTES = 200
+LONG_RUN = 200
 
 
 def runs_of(text: str) -> list[str]:
@@ -60,16 +64,22 @@ def byte_symbols() -> dict[int, str]:
 
 
 class Remembered(dict):
-    """Values by run, computed when first asked for and held up to a fixed number."""
+    """Values by run, computed when first asked for and held up to a fixed size; long runs are computed each time."""
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.held = 0
 
     def __missing__(self, run: str) -> bytes:
-        if len(self) >= MAX_REMEMBERED:
+        value = self.compute(run)
+        if len(run) > LONG_RUN:
+            return value
+        if self.held > MAX_REMEMBERED_BYTES:
             self.clear()
-        value = self[run] = self.compute(run)
+            self.held = 0
+        self.held += ENTRY_BYTES + len(run) + len(value)
+        self[run] = value
         return value
 
 
