@@ -9,8 +9,6 @@ not cast are quarantined with a reason instead of failing the job.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,10 +20,9 @@ from ecoledger.operators.conform import fan_out_regions
 from ecoledger.operators.dedupe import first_wins
 from ecoledger.operators.dimensions import seed_dimension
 from ecoledger.operators.ids import assign_dense_ids, running_total, stored_max
+from ecoledger.plans.load_reports import report_load
 from ecoledger.session import new_run_dir
-from ecoledger.tables import TableStore, materialise, read_table
-
-log = logging.getLogger("ecoledger.loads")
+from ecoledger.tables import TableStore, materialise, open_store, read_table
 
 CLIMATE_LOAD_COLUMNS = ["region", "year", "temp_anomaly", "location_id", "seq"]
 
@@ -102,10 +99,7 @@ def load_climate(
     new_refused = materialise(spark, store.unseen("climate_rejects", refused, "seq"), f"{run_dir}/new_rejects")
     store.append_all({"climate": batch.select(*[f.name for f in schemas.CLIMATE.fields]), "climate_rejects": new_refused})
     rows_read = series.count()
-    if log.isEnabledFor(logging.INFO):
-        stored = batch.count()
-        log.info("climate load: read %d anomaly rows, quarantined %d, stored %d (ids %d..%d)",
-                 rows_read, refused.count(), stored, start + 1, start + stored)
+    report_load(store, rows_read, {"climate": batch.count()}, {"climate": start})
     return batch, refused, rows_read
 
 
@@ -193,20 +187,13 @@ def next_offset_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_offset_batch(read_table(spark, data_dir, "anomaly_series"), 0)
 
 
-def _climate_store(spark: SparkSession, data_dir: str) -> TableStore:
-    store = TableStore(spark, new_run_dir(spark, "climate-store"))
-    store.seed("climate", read_table(spark, data_dir, "climate"), schemas.CLIMATE)
-    return store
-
-
-def load_climate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    batch, _, _ = load_climate(spark, _climate_store(spark, data_dir), *_inputs(spark, data_dir))
+def load_climate_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    batch, _, _ = load_climate(spark, open_store(spark, data_dir, store_dir), *_inputs(spark, data_dir))
     return batch.select(*CLIMATE_LOAD_COLUMNS)
 
 
 def cap_whole_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _climate_store(spark, data_dir)
-    batch, _, _ = load_climate(spark, store, *_inputs(spark, data_dir), max_rows=vocab.LOAD_BATCH_ROWS)
+    batch, _, _ = load_climate(spark, open_store(spark, data_dir), *_inputs(spark, data_dir), max_rows=vocab.LOAD_BATCH_ROWS)
     return batch.select(*CLIMATE_LOAD_COLUMNS)
 
 

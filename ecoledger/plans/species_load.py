@@ -9,8 +9,6 @@ the fixed vocabularies and appended in batches by entry position.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +20,9 @@ from ecoledger.operators.dimensions import seed_dimension
 from ecoledger.operators.ids import assign_dense_ids, stored_max
 from ecoledger.plans import assessments as asm
 from ecoledger.plans.climate_load import anomaly_mark, cast_anomaly, ensure_region_anomaly_tables, load_anomalies_by_offset
+from ecoledger.plans.load_reports import report_load
 from ecoledger.session import new_run_dir
-from ecoledger.tables import TableStore, materialise, read_table
-
-log = logging.getLogger("ecoledger.loads")
+from ecoledger.tables import TableStore, materialise, open_store, read_table
 
 SPECIES_LOAD_COLUMNS = ["seq", "location_id", "common_name", "population_status", "red_list_category"]
 
@@ -95,10 +92,7 @@ def load_species_locations(
     store.append_all(
         {"species": batch.select(*[f.name for f in schemas.SPECIES.fields]), "skipped_assessments": new_skipped}
     )
-    if log.isEnabledFor(logging.INFO):
-        stored = batch.count()
-        log.info("species load: read %d assessments, skipped %d, stored %d (ids %d..%d)",
-                 assessments.count(), skipped.count(), stored, start + 1, start + stored)
+    report_load(store, assessments.count(), {"species": batch.count()}, {"species": start})
     return batch, skipped
 
 
@@ -202,20 +196,14 @@ def _inputs(spark: SparkSession, data_dir: str):
     )
 
 
-def _species_store(spark: SparkSession, data_dir: str) -> TableStore:
-    store = TableStore(spark, new_run_dir(spark, "species-store"))
-    store.seed("species", read_table(spark, data_dir, "species"), schemas.SPECIES)
-    return store
-
-
-def load_species_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    batch, _ = load_species_locations(spark, _species_store(spark, data_dir), *_inputs(spark, data_dir))
+def load_species_locations_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    batch, _ = load_species_locations(spark, open_store(spark, data_dir, store_dir), *_inputs(spark, data_dir))
     return batch.select(*SPECIES_LOAD_COLUMNS)
 
 
 def cap_new_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     batch, _ = load_species_locations(
-        spark, _species_store(spark, data_dir), *_inputs(spark, data_dir), max_rows=vocab.LOAD_BATCH_ROWS
+        spark, open_store(spark, data_dir), *_inputs(spark, data_dir), max_rows=vocab.LOAD_BATCH_ROWS
     )
     return batch.select(*SPECIES_LOAD_COLUMNS)
 

@@ -9,7 +9,6 @@ a retried append is caught by the anti-join on the next run.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,11 +20,10 @@ from ecoledger.functions import forecast as fx
 from ecoledger.operators.conform import conform_location_id
 from ecoledger.operators.dedupe import first_wins
 from ecoledger.operators.ids import assign_dense_ids, stored_max
+from ecoledger.plans.load_reports import report_load
 from ecoledger.session import new_run_dir
 from ecoledger.sources import forecast as src
-from ecoledger.tables import TableStore, concurrently, materialise, read_table
-
-log = logging.getLogger("ecoledger.loads")
+from ecoledger.tables import TableStore, concurrently, materialise, open_store, read_table
 
 LOAD_COLUMNS = ["location_id", "date", "temperature", "humidity", "precipitation", "wind_speed", "new_weather", "new_details"]
 VALUE_COLUMNS = ["temperature", "humidity", "precipitation", "wind_speed"]
@@ -84,27 +82,11 @@ def pending_rows(
 
 @dataclass
 class LoadResult:
-    rows: DataFrame
-    records: DataFrame
-    stored: dict
-    first_ids: dict
-
-    @property
-    def rows_read(self) -> int:
-        """Conformed day records considered (records times matching cities).
+    """Stored rows, how many went to each table, and the report kept in the store."""
 
-        Counted on demand, as one more pass over the landed responses.
-        """
-        return self.records.count()
-
-    def audit(self, spark: SparkSession) -> DataFrame:
-        """Rows read, rows stored and the id range written, per target table."""
-        out = []
-        rows_read = self.rows_read
-        for target, n in self.stored.items():
-            first = self.first_ids[target] if n else None
-            out.append((target, rows_read, n, first, first + n - 1 if n else None))
-        return spark.createDataFrame(out, "target string, rows_read bigint, rows_stored bigint, first_id bigint, last_id bigint")
+    rows: DataFrame
+    stored: dict[str, int]
+    report: DataFrame
 
 
 def plan_weather_load(
@@ -210,19 +192,10 @@ def load_weather(
     if max_rows is not None:
         planned = planned.where(F.col("weather_id") <= weather_start + max_rows)
     n_weather, n_details = commit_weather_rows(store, planned)
-    result = LoadResult(
-        rows=planned,
-        records=records,
-        stored={"weather": n_weather, "weather_details": n_details},
-        first_ids={"weather": weather_start + 1, "weather_details": details_start + 1},
-    )
-    if log.isEnabledFor(logging.INFO):
-        log.info(
-            "weather load: read %d day records; stored %d weather rows (ids %d..%d) and %d details rows (ids %d..%d)",
-            result.rows_read, n_weather, weather_start + 1, weather_start + n_weather,
-            n_details, details_start + 1, details_start + n_details,
-        )
-    return result
+    stored = {"weather": n_weather, "weather_details": n_details}
+    # Records were written once, so counting them reads only the files' metadata.
+    report = report_load(store, records.count(), stored, {"weather": weather_start, "weather_details": details_start})
+    return LoadResult(planned, stored, report)
 
 
 def drain_weather_loads(
@@ -292,51 +265,41 @@ def ensure_tables(store: TableStore) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def seeded_store(spark: SparkSession, data_dir: str, names: list[str], label: str) -> TableStore:
-    """A new location store under the shared folder, starting from the given tables."""
-    store = TableStore(spark, new_run_dir(spark, label))
-    concurrently(*[(lambda n=name: store.seed(n, read_table(spark, data_dir, n), schemas.LOCATION_STORE[n])) for name in names])
-    return store
-
-
 def _landed(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "forecast_payloads"), read_table(spark, data_dir, "locations")
 
 
-def load_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = seeded_store(spark, data_dir, ["weather", "weather_details"], "weather-store")
+def load_weather_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    store = open_store(spark, data_dir, store_dir)
     return load_weather(spark, store, *_landed(spark, data_dir)).rows.select(*LOAD_COLUMNS)
 
 
 def load_audit_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = seeded_store(spark, data_dir, ["weather", "weather_details"], "weather-store")
-    result = load_weather(spark, store, *_landed(spark, data_dir))
-    return result.audit(spark)
+    return load_weather(spark, open_store(spark, data_dir), *_landed(spark, data_dir)).report
 
 
 def assign_surrogate_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather ids a load assigns: stored maximum plus rank in arrival order."""
-    store = seeded_store(spark, data_dir, ["weather", "weather_details"], "weather-store")
+    store = open_store(spark, data_dir)
     result = load_weather(spark, store, *_landed(spark, data_dir))
     return result.rows.where("new_weather").select("location_id", "date", "weather_id")
 
 
 def drain_weather_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = seeded_store(spark, data_dir, ["weather", "weather_details"], "weather-store")
+    store = open_store(spark, data_dir)
     return drain_weather_loads(spark, store, *_landed(spark, data_dir))
 
 
-def weather_refresh_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_refresh_run_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Create missing store tables, then run one load capped at 25 new rows."""
-    store = seeded_store(spark, data_dir, ["weather", "weather_details"], "weather-store")
-    ensure_tables(store).collect()
+    store = open_store(spark, data_dir, store_dir)
+    ensure_tables(store)
     result = load_weather(spark, store, *_landed(spark, data_dir), max_rows=vocab.LOAD_BATCH_ROWS)
     return result.rows.select(*LOAD_COLUMNS[:-2])
 
 
 def ensure_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = seeded_store(spark, data_dir, list(schemas.LOCATION_STORE), "location-store")
-    return ensure_tables(store)
+    return ensure_tables(open_store(spark, data_dir))
 
 
 def pending_fetch_worklist_job(spark: SparkSession, data_dir: str) -> DataFrame:

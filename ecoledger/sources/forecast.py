@@ -17,6 +17,10 @@ from pyspark.sql.utils import AnalysisException
 from ecoledger import schemas, vocab
 from ecoledger.functions import forecast as fx
 
+END_MARKER = "_end_of_response"
+MARKED_RESPONSE = T.StructType([*schemas.FORECAST_RESPONSE.fields, T.StructField(END_MARKER, T.BooleanType())])
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parsed_days(payloads: DataFrame, days: int | None = None, usable_only: bool = True) -> DataFrame:
     """Status-200 responses with their parsed ``daily`` array.
@@ -26,17 +30,18 @@ def parsed_days(payloads: DataFrame, days: int | None = None, usable_only: bool
     skip that filter because exploding a NULL array already yields nothing,
     and a filter on the parsed value would parse every body twice.
 
-    Bodies are read as the only element of an array, so text after the
-    response, which a lenient parser would overlook, makes them unreadable.
+    Bodies are read as the first element of an array, with a marker for the
+    second: text after the response, which a lenient parser would overlook,
+    hides the marker and so makes the body unreadable.
     """
     ok = payloads.where(F.col("http_status") == 200)
     if days is not None:
         ok = ok.where(F.col("days") == days)
-    whole = F.concat(F.lit("["), "body", F.lit("]"))
-    responses = F.from_json(whole, T.ArrayType(schemas.FORECAST_RESPONSE), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    marked = F.concat(F.lit("["), "body", F.lit(f', {{"{END_MARKER}": true}}]'))
+    responses = F.from_json(marked, T.ArrayType(MARKED_RESPONSE), STRICT_JSON)
     parsed = ok.withColumn("_responses", responses)
-    only = F.when(F.size("_responses") == 1, F.get("_responses", F.lit(0)))
-    parsed = parsed.withColumn("daily", only.getField("DailyForecasts")).drop("_responses")
+    whole = (F.size("_responses") == 2) & F.get("_responses", F.lit(1)).getField(END_MARKER)
+    parsed = parsed.withColumn("daily", F.when(whole, F.get("_responses", F.lit(0)).getField("DailyForecasts"))).drop("_responses")
     if usable_only:
         parsed = parsed.where(F.col("daily").isNotNull())
     return parsed.drop("body")

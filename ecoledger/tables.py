@@ -1,8 +1,10 @@
 """Reading landed tables and keeping the parquet table stores.
 
-A store is a folder of parquet tables, one sub-folder per table. Appends add
-files; nothing is rewritten in place, so a reader never sees a half-written
-table and a failed append can be retried after an anti-join.
+A store is a folder of parquet tables, one sub-folder per table. It may start
+from a folder of landed tables: those are read where they lie, and the store
+holds only what was added, changed or replaced since. Nothing is rewritten in
+place, so a reader never sees a half-written table and a failed append can be
+retried after an anti-join.
 """
 
 from __future__ import annotations
@@ -16,8 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-# Lists which folder holds the current version of a replaced table.
+from ecoledger.session import new_run_dir
+
+# Lists the folders that hold replaced tables and corrections; the latest entry of a name counts.
 VERSIONS = "table_versions"
+VERSION_COLUMNS = "switched long, name string, folder string, key string"
+REMOVED = "_removed"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,36 +32,70 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class TableStore:
-    """A folder of parquet tables with declared schemas."""
+    """A folder of parquet tables with declared schemas.
+
+    ``landed`` names a folder of landed tables that the store starts from. Replaced
+    and corrected tables are looked up once per store object.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, landed: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        """The folder of the table's current version."""
+        self.landed = landed.rstrip("/") if landed else None
+        self._versions: dict | None = None
+
+    def _latest(self, name: str):
+        if self._versions is None:
+            path = f"{self.root}/{VERSIONS}"
+            rows = self.spark.read.schema(VERSION_COLUMNS).parquet(path).collect() if self._has(path) else []
+            self._versions = {row.name: row for row in sorted(rows, key=lambda row: row.switched)}
+        return self._versions.get(name)
+
+    def _has(self, path: str) -> bool:
+        """Whether a table lies there; only the folder is listed."""
         try:
-            switches = self.spark.read.parquet(f"{self.root}/{VERSIONS}").where(F.col("name") == name)
+            self.spark.read.schema("id long").parquet(path)
         except AnalysisException:
-            return f"{self.root}/{name}"
-        latest = switches.orderBy(F.desc("switched")).first()
+            return False
+        return True
+
+    def path(self, name: str) -> str:
+        """The folder that holds the table's own rows."""
+        latest = self._latest(name)
         return f"{self.root}/{latest.folder if latest else name}"
 
+    def _paths(self, name: str) -> list[str]:
+        paths = [self.path(name)]
+        if self.landed and not self._latest(name):
+            paths.insert(0, f"{self.landed}/{name}.parquet")
+        return [path for path in paths if self._has(path)]
+
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
-            return False
-        return True
+        return bool(self._paths(name))
 
     def columns(self, name: str) -> list[str]:
-        return self.spark.read.parquet(self.path(name)).columns
+        return self.spark.read.parquet(self._paths(name)[-1]).columns
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The table as it stands: landed and added rows, with corrections applied."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        rows = reader.parquet(*(self._paths(name) or [self.path(name)]))
+        corrected = self._corrections(name)
+        if corrected is None:
+            return rows
+        changes, key = corrected
+        return rows.join(changes.select(key), key, "left_anti").select(*rows.columns).unionByName(
+            changes.where(~F.col(REMOVED)).select(*rows.columns)
+        )
+
+    def _corrections(self, name: str) -> tuple[DataFrame, str] | None:
+        """Rows that stand in for stored ones, and the column that tells which."""
+        latest, replaced = self._latest(f"{name}/corrections"), self._latest(name)
+        if latest is None or (replaced is not None and replaced.switched > latest.switched):
+            return None
+        return self.spark.read.parquet(f"{self.root}/{latest.folder}"), latest.key
 
     def create(self, name: str, schema: T.StructType) -> bool:
         """Create an empty table when absent; True when it was created."""
@@ -76,27 +116,54 @@ class TableStore:
         when every append has committed."""
         concurrently(*[(lambda n=name, r=rows: self.append(n, r)) for name, rows in batches.items()])
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Write a new table, or replace one from rows that do not read it."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+    def stage(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Write rows beside the table; returns their folder's name and the rows as written."""
+        folder = f"{name}.{uuid.uuid4().hex[:12]}"
+        return folder, materialise(self.spark, rows, f"{self.root}/{folder}")
 
-    def replace_all(self, tables: dict[str, DataFrame]) -> None:
-        """Replace several tables at once.
+    def switch(self, folders: dict[str, str], key: str | None = None) -> None:
+        """Let staged folders take the place of tables, all at once.
 
-        New versions are written beside the old ones; appending one file with
-        their names switches readers over. Until then, and after a failure, the
-        old tables are in place and complete. Old versions are kept.
+        Appending one file with their names does it. Until then, and after a
+        failure, the old tables are in place and complete. Old versions are kept.
         """
-        versions = [(name, f"{name}.{uuid.uuid4().hex[:12]}") for name in tables]
-        write = lambda folder, rows: rows.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        concurrently(*[(lambda f=folder, r=tables[name]: write(f, r)) for name, folder in versions])
         now = time.time_ns()
-        switch = self.spark.createDataFrame([(now, *v) for v in versions], "switched long, name string, folder string")
-        switch.coalesce(1).write.mode("append").parquet(f"{self.root}/{VERSIONS}")
+        rows = self.spark.createDataFrame([(now, name, folder, key) for name, folder in folders.items()], VERSION_COLUMNS)
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/{VERSIONS}")
+        self._versions = None
+
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables at once; the rows may come from the tables themselves."""
+        staged = concurrently(*[(lambda n=name, r=rows: self.stage(n, r)[0]) for name, rows in tables.items()])
+        self.switch(dict(zip(tables, staged)))
+
+    def correct(self, name: str, key: str, changed: DataFrame, removed: DataFrame | None = None) -> None:
+        """Change and remove stored rows, found by the unique column ``key``.
+
+        ``changed`` holds whole rows and ``removed`` keys. Only they and earlier
+        corrections are written; readers put them in the place of the stored rows
+        from the moment they are complete. ``replace_all`` merges them for good.
+        """
+        rows = changed.withColumn(REMOVED, F.lit(False))
+        if removed is not None:
+            rows = rows.unionByName(removed.select(key, F.lit(True).alias(REMOVED)), allowMissingColumns=True)
+        earlier = self._corrections(name)
+        if earlier is not None:
+            rows = rows.unionByName(earlier[0].join(rows.select(key), key, "left_anti"))
+        folder, _ = self.stage(f"{name}.corrections", rows)
+        self.switch({f"{name}/corrections": folder}, key)
 
     def seed(self, name: str, rows: DataFrame, schema: T.StructType) -> None:
-        """Start a table from a snapshot, cast to its declared schema."""
-        self.write(name, rows.select([rows[f.name].cast(f.dataType) for f in schema.fields]))
+        """Start a new table from rows cast to its declared schema."""
+        rows.select([rows[f.name].cast(f.dataType) for f in schema.fields]).write.mode("errorifexists").parquet(self.path(name))
+
+
+def open_store(spark: SparkSession, data_dir: str, store_dir: str | None = None, label: str = "store") -> TableStore:
+    """The store in ``store_dir`` that starts from the landed store tables of ``data_dir``.
+
+    Without ``store_dir`` it is a new one under the shared folder.
+    """
+    return TableStore(spark, store_dir or new_run_dir(spark, label), landed=data_dir)
 
 
 def concurrently(*tasks):

@@ -179,7 +179,7 @@ def test_ensure_tables_keeps_rows_and_is_idempotent(spark):
 
 
 def test_migration_is_idempotent_and_answers_agree(spark, sf001):
-    store = migration.migrated_store(spark, sf001, ["species", "climate"])
+    store = migration.migrated_store(spark, sf001)
     before = rows_of(store.read("species"))
     assert not migration.normalise_schema(spark, store)
     assert rows_of(store.read("species")) == before
@@ -221,7 +221,7 @@ def test_migration_resumes_after_climate_was_swapped_first(spark, sf001):
     keyed = migration.encode_climate(store.read("climate", schemas.CLIMATE))
     staged = new_run_dir(spark, "test-staged-climate")
     keyed.write.parquet(staged)
-    store.write("climate", spark.read.parquet(staged))
+    store.replace_all({"climate": spark.read.parquet(staged)})
     assert migration.normalise_schema(spark, store)
     assert store.columns("climate") == ["id", "geo_key", "year", "temp_anomaly", "location_id"]
     assert rows_of(store.read("climate")) == rows_of(spark.read.parquet(staged))

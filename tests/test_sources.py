@@ -198,6 +198,7 @@ def test_status_matrix_takes_the_later_count_and_fills_zero(spark):
 def test_bodies_with_trailing_text_or_single_quotes_are_not_json(spark):
     good = '{"DailyForecasts": [{"Date": "2031-02-03T07:00:00-05:00"}]}'
     bodies = [good, good + " xx", good.replace('"', "'"), good + "," + good, "[" + good + "]"]
+    bodies += [good + "] xx", good + "]", good[:-3] + ', "Temperature": {"Maximum": {"Value": NaN}}}]}']
     rows = spark.createDataFrame([(i, 200, 5, b) for i, b in enumerate(bodies)], "payload_id long, http_status int, days int, body string")
     assert [r.payload_id for r in forecast.unwrap_forecast_payload(rows).collect()] == [0]
 
