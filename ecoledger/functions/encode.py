@@ -31,6 +31,12 @@ def position_or_null(labels: list[str], value: Column) -> Column:
     return F.when(pos > 0, pos - 1).cast("long")
 
 
+def label_at(labels: list[str], position: Column) -> Column:
+    """The label at a 0-based position; NULL for NULL."""
+    # Asked for explicitly: with a null index, element_at on an array without nulls gives its last element.
+    return F.when(position.isNotNull(), F.element_at(F.array(*[F.lit(x) for x in labels]), (position + 1).cast("int")))
+
+
 def red_list_key(category: Column) -> Column:
     return position_or_default(vocab.RED_LIST_CATEGORIES, category)
 

@@ -23,3 +23,8 @@ def first_scope(scopes: Column) -> Column:
 def normalise_scope(scope: Column) -> Column:
     """Lower-case and drop U+0020 spaces (other white space stays)."""
     return F.replace(F.lower(scope), F.lit(" "), F.lit(""))
+
+
+def tidy_text(text: Column) -> Column:
+    """No white space at the ends, and one ordinary space for every run of it inside."""
+    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))

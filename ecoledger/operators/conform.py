@@ -73,26 +73,22 @@ def resolve_scopes(spark: SparkSession, scopes: DataFrame, locations: DataFrame,
 
     An alias gives the member cities of its region. When that gives none, the
     city with the smallest id whose name contains the scope. Scopes matching
-    neither get one row with a NULL city and matched_by 'none'.
+    neither get one row with a NULL city and matched_by 'none'. One chain of
+    joins does all three, so the scopes are gathered once.
     """
-    distinct_scopes = scopes.where(F.col("scope").isNotNull()).select("scope").distinct()
-    by_alias = (
-        distinct_scopes.join(F.broadcast(alias_table(spark)), "scope")
-        .join(region_cities(region_members), "region")
-        .select("scope", "location_id", F.lit("alias").alias("matched_by"))
-    )
-    rest = distinct_scopes.join(by_alias.select("scope").distinct(), "scope", "left_anti")
-    by_name = (
-        contains_matches(rest, locations)
-        .groupBy("scope")
-        .agg(F.min("location_id").alias("location_id"))
-        .select("scope", "location_id", F.lit("name").alias("matched_by"))
+    aliased = (
+        scopes.where(F.col("scope").isNotNull()).select("scope").distinct()
+        .join(F.broadcast(alias_table(spark)), "scope", "left")
+        .join(region_cities(region_members).withColumnRenamed("location_id", "member"), "region", "left")
     )
-    matched = by_alias.unionByName(by_name)
-    skipped = distinct_scopes.join(matched.select("scope").distinct(), "scope", "left_anti").select(
-        "scope", F.lit(None).cast("long").alias("location_id"), F.lit("none").alias("matched_by")
+    keyed = aliased.select("scope", "member", F.when(F.col("member").isNull(), F.substring("scope", 1, GRAM)).alias("start"))
+    names = name_grams(locations)
+    found = keyed.join(names, (keyed["start"] == names["fragment"]) & F.contains(names["city_name"], keyed["scope"]), "left")
+    return found.groupBy("scope", "member").agg(F.min("location_id").alias("named")).select(
+        "scope",
+        F.coalesce("member", "named").alias("location_id"),
+        F.when(F.col("member").isNotNull(), "alias").when(F.col("named").isNotNull(), "name").otherwise("none").alias("matched_by"),
     )
-    return matched.unionByName(skipped)
 
 
 def resolve_assessment_locations(
@@ -105,8 +101,6 @@ def resolve_assessment_locations(
     """
     rows = assessments.select("seq", first_scope(F.col("assessment_scopes")).alias("scope"))
     resolved = resolve_scopes(spark, rows, locations, region_members)
-    named = rows.where(F.col("scope").isNotNull()).join(resolved, "scope")
-    null_scope = rows.where(F.col("scope").isNull()).select(
-        "seq", "scope", F.lit(None).cast("long").alias("location_id"), F.lit("none").alias("matched_by")
+    return rows.join(resolved, "scope", "left").select(
+        "seq", "scope", "location_id", F.coalesce("matched_by", F.lit("none")).alias("matched_by")
     )
-    return named.select("seq", "scope", "location_id", "matched_by").unionByName(null_scope)

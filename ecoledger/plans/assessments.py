@@ -60,14 +60,6 @@ def filter_min_category(encoded: DataFrame, min_key: int = vocab.MIN_RED_LIST_KE
     return encoded.where(F.col("red_list_key") >= min_key)
 
 
-def _region_label(key: str) -> F.Column:
-    return F.element_at(F.array(*[F.lit(r) for r in vocab.REGIONS]), (F.col(key) + 1).cast("int"))
-
-
-def _category_label(key: str) -> F.Column:
-    return F.element_at(F.array(*[F.lit(c) for c in vocab.RED_LIST_CATEGORIES]), (F.col(key) + 1).cast("int"))
-
-
 def species_by_region_status(encoded: DataFrame, min_key: int = vocab.MIN_RED_LIST_KEY) -> DataFrame:
     """Species counts per region and category label, from ``min_key`` upward.
 
@@ -76,8 +68,8 @@ def species_by_region_status(encoded: DataFrame, min_key: int = vocab.MIN_RED_LI
     """
     counts = count_by_region_category(filter_min_category(encoded, min_key))
     return counts.select(
-        _region_label("geo_key").alias("region"),
-        _category_label("red_list_key").alias("red_list_category"),
+        encode.label_at(vocab.REGIONS, F.col("geo_key")).alias("region"),
+        encode.label_at(vocab.RED_LIST_CATEGORIES, F.col("red_list_key")).alias("red_list_category"),
         F.col("species_count").cast("long"),
         "geo_key",
         "red_list_key",
@@ -365,3 +357,12 @@ found AS (SELECT * FROM by_alias UNION ALL SELECT * FROM by_name WHERE location_
 SELECT * FROM found
 UNION ALL SELECT seq, scope, NULL, 'none' FROM s WHERE seq NOT IN (SELECT seq FROM found)
 """
+
+ORDER_REGIONS_CATEGORIES_SQL = """
+SELECT 'region' AS axis, region AS label, CAST(row_number() OVER (ORDER BY region) - 1 AS INTEGER) AS rank
+FROM (SELECT DISTINCT region FROM (""" + SPECIES_BY_REGION_STATUS_SQL + """))
+UNION ALL
+SELECT 'category', label, CAST(rank AS INTEGER)
+FROM (VALUES ('Least Concern', 0), ('Near Threatened', 1), ('Vulnerable', 2), ('Endangered', 3),
+             ('Critically Endangered', 4), ('Extinct in the Wild', 5), ('Extinct', 6)) t(label, rank)
+"""

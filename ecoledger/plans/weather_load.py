@@ -375,7 +375,7 @@ PAYLOAD_KEY_SQL = "SELECT payload_id, provider_key || '_' || CAST(days AS VARCHA
 
 
 # Day records of usable responses, in SQL, shared by the checks below.
-_RECORDS_SQL = """
+RECORDS_SQL = """
 WITH ok AS (
   SELECT payload_id, provider_key, days, json_extract(body, '$.DailyForecasts') AS daily
   FROM forecast_payloads
@@ -395,25 +395,25 @@ flat AS (
   FROM rec)
 """
 
-FLATTEN_FORECAST_SQL = _RECORDS_SQL + """
+FLATTEN_FORECAST_SQL = RECORDS_SQL + """
 SELECT payload_id, position, provider_key, date, temperature, 50.0::DOUBLE AS humidity,
        CASE WHEN has_precipitation THEN 50.0 ELSE 0.0 END::DOUBLE AS precipitation, coalesce(wind, 0.0) AS wind_speed
 FROM flat
 """
 
-UNWRAP_FORECAST_PAYLOAD_SQL = _RECORDS_SQL + """
+UNWRAP_FORECAST_PAYLOAD_SQL = RECORDS_SQL + """
 SELECT payload_id, position, date_text, temperature AS max_temp, min_temp, has_precipitation, wind AS wind_speed FROM flat
 """
 
-LOCAL_DATE_SQL = _RECORDS_SQL + "SELECT payload_id, position, date_text, date AS local_date FROM flat"
+LOCAL_DATE_SQL = RECORDS_SQL + "SELECT payload_id, position, date_text, date AS local_date FROM flat"
 
-PRECIPITATION_SCORE_SQL = _RECORDS_SQL + """
+PRECIPITATION_SCORE_SQL = RECORDS_SQL + """
 SELECT payload_id, position, CASE WHEN has_precipitation THEN 50.0 ELSE 0.0 END::DOUBLE AS precipitation FROM flat
 """
 
-NESTED_VALUE_OR_DEFAULT_SQL = _RECORDS_SQL + "SELECT payload_id, position, coalesce(wind, 0.0) AS wind_speed FROM flat"
+NESTED_VALUE_OR_DEFAULT_SQL = RECORDS_SQL + "SELECT payload_id, position, coalesce(wind, 0.0) AS wind_speed FROM flat"
 
-_CONFORMED_SQL = _RECORDS_SQL + """,
+_CONFORMED_SQL = RECORDS_SQL + """,
 conf AS (
   SELECT f.payload_id, f.position, l.location_id, f.date, f.temperature,
          CASE WHEN f.has_precipitation THEN 50.0 ELSE 0.0 END::DOUBLE AS precipitation, coalesce(f.wind, 0.0) AS wind_speed
@@ -441,15 +441,25 @@ FROM win
 WHERE NOT EXISTS (SELECT 1 FROM weather w WHERE w.location_id = win.location_id AND w.date = win.date)
 """
 
-ANTI_JOIN_EXISTING_SQL = _RECORDS_SQL + """
+ANTI_JOIN_EXISTING_SQL = RECORDS_SQL + """
 SELECT f.payload_id, f.position, l.location_id, f.date
 FROM flat f JOIN locations l ON f.provider_key = l.provider_key
 WHERE NOT EXISTS (SELECT 1 FROM weather w WHERE w.location_id = l.location_id AND w.date = f.date)
 """
 
-PENDING_FETCH_WORKLIST_SQL = _RECORDS_SQL + """
+PENDING_FETCH_WORKLIST_SQL = RECORDS_SQL + """
 SELECT location_id, provider_key, provider_key || '_5' AS payload_key FROM locations l
 WHERE provider_key IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM ok WHERE ok.provider_key = l.provider_key AND ok.days = 5)
 ORDER BY location_id LIMIT 5
 """
+
+LOAD_AUDIT_COUNTS_SQL = "WITH loaded AS (" + LOAD_WEATHER_SQL + "), records AS (" + _CONFORMED_SQL + """SELECT count(*) AS n FROM conf),
+marks AS (
+  SELECT 'weather' AS target, (SELECT count(*) FROM loaded WHERE new_weather) AS stored, (SELECT coalesce(max(weather_id), 0) FROM weather) AS mark
+  UNION ALL
+  SELECT 'weather_details', (SELECT count(*) FROM loaded WHERE new_details), (SELECT coalesce(max(id), 0) FROM weather_details))
+SELECT target, n AS rows_read, stored AS rows_stored, CASE WHEN stored > 0 THEN mark + 1 END AS first_id,
+       CASE WHEN stored > 0 THEN mark + stored END AS last_id
+FROM marks, records
+"""

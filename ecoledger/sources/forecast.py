@@ -47,12 +47,13 @@ def parsed_days(payloads: DataFrame, days: int | None = None, usable_only: bool
     return parsed.drop("body")
 
 
-def day_records(payloads: DataFrame, limit: int = vocab.FORECAST_ENTRY_LIMIT, days: int | None = None) -> DataFrame:
-    """One row per day record among the first ``limit`` entries: the payload's
+def day_records(payloads: DataFrame, limit: int | None = vocab.FORECAST_ENTRY_LIMIT, days: int | None = None) -> DataFrame:
+    """One row per day record among the first ``limit`` entries, or all: the payload's
     columns (without body), ``position`` (0-based) and the record struct ``d``."""
     parsed = parsed_days(payloads, days, usable_only=False)
     keep = [c for c in parsed.columns if c != "daily"]
-    return parsed.select(*keep, F.posexplode(F.slice("daily", 1, limit)).alias("position", "d"))
+    entries = F.col("daily") if limit is None else F.slice("daily", 1, limit)
+    return parsed.select(*keep, F.posexplode(entries).alias("position", "d"))
 
 
 def unwrap_forecast_payload(payloads: DataFrame, limit: int = vocab.FORECAST_ENTRY_LIMIT) -> DataFrame:

@@ -59,6 +59,7 @@ LOAD_BATCH_ROWS = 25
 FORECAST_DAYS = 5
 FORECAST_ENTRY_LIMIT = 5
 FETCH_BUDGET = 5
+REQUESTS_PER_HOUR = 50
 PLACEHOLDER_HUMIDITY = 50.0
 WET_DAY_SCORE = 50.0
 DRY_DAY_SCORE = 0.0
