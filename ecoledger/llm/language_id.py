@@ -9,6 +9,8 @@ after the share that its filter would match by chance is taken off.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +25,10 @@ from ecoledger.workers import ship_package
 UNKNOWN = "und"
 SIZES = (2, 3, 4)
 SLOTS = 1 << 19
-# Labelled rows learned from, at most about this many, drawn by a hash of the id.
-MAX_LEARNED_ROWS = 20_000
+# Labelled rows learned from, at most about this many of each language, drawn by a hash of the id.
+MAX_LEARNED_ROWS = 5_000
+# Characters worked on at once; longer texts are taken in pieces.
+PIECE_CHARS = 500_000
 # An n-gram belongs to a language when it is at least this share of its n-grams of that
 # size, so a language has at most 20,000 n-grams of each size,
 MIN_SHARE = 1 / 20_000
@@ -39,6 +43,27 @@ def has_letter(text: str | None) -> bool:
     return bool(text) and LETTER.search(text) is not None
 
 
+def pieces_of(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
+    """All texts in pieces of bounded total length, each with the number of its text."""
+    owners, pieces, held = [], [], 0
+    for owner, text in enumerate(texts):
+        for at in range(0, len(text), PIECE_CHARS):
+            piece = text[at : at + PIECE_CHARS]
+            if pieces and held + len(piece) > PIECE_CHARS:
+                yield owners, pieces
+                owners, pieces, held = [], [], 0
+            owners.append(owner)
+            pieces.append(piece)
+            held += len(piece)
+    if pieces:
+        yield owners, pieces
+
+
+def drawn(id_column: str, rows: Column, most: int) -> Column:
+    """Whether a row is in a sample of about ``most`` out of ``rows``, by a hash of its id; exact for any number of rows."""
+    return F.xxhash64(id_column) / F.lit(2.0**64) + 0.5 < F.lit(float(most)) / rows
+
+
 def ngrams(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each size, the hashed n-grams of all texts and where each text's begin.
 
@@ -83,25 +108,27 @@ class LanguageFilters:
         """Share of each text's n-grams that each language has, less false matches (texts x languages)."""
         hits = np.zeros((len(texts), len(self.languages)))
         total = np.zeros(len(texts))
-        for hashed, starts in ngrams(texts):
-            one, two = self._slots(hashed)
-            total += np.diff([*starts, len(hashed)])
-            for word in range(self.masks.shape[1]):
-                both = self.masks[one, word] & self.masks[two, word]
-                for i in range(word * 64, min(word * 64 + 64, len(self.languages))):
-                    bits = ((both >> np.uint64(i % 64)) & np.uint64(1)).astype(np.int64)
-                    hits[:, i] += np.add.reduceat(bits, starts)
+        for owners, pieces in pieces_of(texts):
+            for hashed, starts in ngrams(pieces):
+                one, two = self._slots(hashed)
+                np.add.at(total, owners, np.diff([*starts, len(hashed)]))
+                for word in range(self.masks.shape[1]):
+                    both = self.masks[one, word] & self.masks[two, word]
+                    for i in range(word * 64, min(word * 64 + 64, len(self.languages))):
+                        bits = ((both >> np.uint64(i % 64)) & np.uint64(1)).astype(np.int64)
+                        np.add.at(hits[:, i], owners, np.add.reduceat(bits, starts))
         return np.clip((hits / total[:, None] - self.chance) / (1 - self.chance), 0, 1)
 
 
 def learn_languages(labelled: DataFrame, id_column: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageFilters:
-    """Fit the filters on a bounded sample of labelled rows; null labels and texts teach nothing."""
+    """Fit the filters on a bounded sample of each language's rows; null labels and texts teach nothing."""
     ship_package(labelled.sparkSession)
     rows = labelled.select(
         labelled[id_column].alias("id"), labelled[text].alias("text"), labelled[lang].cast("string").alias("lang")
     ).where("lang IS NOT NULL AND text IS NOT NULL")
-    share = min(1.0, MAX_LEARNED_ROWS / max(1, labelled.where(labelled[lang].isNotNull()).count()))
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # One row for each language, so small enough for every task.
+    sizes = labelled.groupBy(labelled[lang].cast("string").alias("lang")).agg(F.count(F.lit(1)).alias("rows"))
+    sample = rows.join(F.broadcast(sizes), "lang").where(drawn("id", F.col("rows"), MAX_LEARNED_ROWS))
 
     def count(batches):
         counts: dict[tuple[str, int], dict] = {}
@@ -109,10 +136,11 @@ def learn_languages(labelled: DataFrame, id_column: str = "doc_id", text: str =
             texts, langs = batch.column("text").to_pylist(), np.array(batch.column("lang").to_pylist(), object)
             for name in set(langs):
                 own = [t for t, x in zip(texts, langs) if x == name and has_letter(t)]
-                for size, (hashed, _) in zip(SIZES, ngrams(own) if own else []):
-                    keep = counts.setdefault((name, size), {})
-                    for key, n in zip(*(x.tolist() for x in np.unique(hashed.view(np.int64), return_counts=True))):
-                        keep[key] = keep.get(key, 0) + n
+                for _, pieces in pieces_of(own):
+                    for size, (hashed, _) in zip(SIZES, ngrams(pieces)):
+                        keep = counts.setdefault((name, size), {})
+                        for key, n in zip(*(x.tolist() for x in np.unique(hashed.view(np.int64), return_counts=True))):
+                            keep[key] = keep.get(key, 0) + n
         for (name, size), keep in counts.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name] * len(keep)), pa.array([size] * len(keep), pa.int32()), pa.array(list(keep)), pa.array(list(keep.values()))],
@@ -143,7 +171,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "t
 
     Null texts, texts without letters, and all texts when no language was
     learned are ``und`` with score 0. Equal shares go to the language whose
-    name sorts first. The new columns replace any of the same name.
+    name sorts first. Long texts are worked on in pieces. The new columns replace
+    any of the same name, and an empty table stays empty.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(filters)
@@ -156,16 +185,14 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "t
         texts = texts.tolist()
         langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         lettered = [i for i, t in enumerate(texts) if filters.languages and has_letter(t)]
-        for at in range(0, len(lettered), 64):
-            rows = lettered[at : at + 64]
-            shares = filters.shares([texts[i] for i in rows])
-            for i, own in zip(rows, shares):
-                best = int(own.argmax())
-                langs[i], scores[i] = filters.languages[best], float(own[best])
+        for i, own in zip(lettered, filters.shares([texts[i] for i in lettered])):
+            best = int(own.argmax())
+            langs[i], scores[i] = filters.languages[best], float(own[best])
         return pd.DataFrame({"lang": langs, "score": scores})
 
-    found = docs.withColumn("lang_found", decide(docs[text]))
-    return found.withColumns({"lang_pred": F.col("lang_found.lang"), "lang_score": F.col("lang_found.score")}).drop("lang_found")
+    found = f"lang_found_{uuid.uuid4().hex}"
+    judged = docs.withColumn(found, decide(docs[text]))
+    return judged.withColumns({"lang_pred": F.col(f"{found}.lang"), "lang_score": F.col(f"{found}.score")}).drop(found)
 
 
 def fold(id_column: Column, folds: int) -> Column:

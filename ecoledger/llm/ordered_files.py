@@ -16,6 +16,11 @@ def place() -> list[Column]:
     return [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
 
 
+def file_order() -> list[Column]:
+    """Columns that sort ``file`` by the number in its name, which is padded to five digits only."""
+    return [F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("long"), F.col("file")]
+
+
 def with_running_total(spark: SparkSession, path: str, rows: DataFrame, size: str, total: str) -> DataFrame:
     """Replace ``file`` and ``row`` by ``total``, the sum of ``size`` over all rows before.
 
@@ -26,7 +31,7 @@ def with_running_total(spark: SparkSession, path: str, rows: DataFrame, size: st
         spark.read.parquet(path)
         .groupBy(F.col("_metadata.file_name").alias("file"))
         .agg(F.sum(size).alias("file_size"))
-        .select("file", F.coalesce(F.sum("file_size").over(before(Window.orderBy("file"))), F.lit(0)).alias("shift"))
+        .select("file", F.coalesce(F.sum("file_size").over(before(Window.orderBy(*file_order()))), F.lit(0)).alias("shift"))
     )
     within = F.coalesce(F.sum(size).over(before(Window.partitionBy("file").orderBy("row"))), F.lit(0))
     summed = rows.withColumn("within", within).join(files, "file")

@@ -39,46 +39,69 @@ ENCODINGS = {
 }
 
 
-def spans_of(text: Column, pattern: str, kind: str, keep=None) -> Column:
+# Matches are folded in blocks: appending to one growing list takes time with the square of its length.
+BLOCK = 256
+SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+
+
+def blocks_of(items: Column) -> Column:
+    """An array cut into arrays of up to ``BLOCK`` elements."""
+    starts = lambda known: F.sequence(F.lit(1), F.greatest(F.size(known), F.lit(1)), F.lit(BLOCK))
+    return let(items, lambda known: F.transform(starts(known), lambda at: F.slice(known, at, BLOCK)))
+
+
+def spans_of(text: Column, pattern: str, kind: str, then=None) -> Column:
     """Matches of a pattern as structs of start, kind's rank, kind and end; code points, end exclusive.
 
-    ``keep``, a function of the text, gives one boolean per match.
+    ``then`` works on the spans and their matched strings.
     """
 
     def located(hits: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        kept = keep(text) if keep else F.transform(hits, lambda _: F.lit(True))
-        parts = F.arrays_zip(
-            F.transform(F.slice(gaps, 1, F.size(hits)), lambda g: F.length(g)).alias("gap"),
-            F.transform(hits, lambda h: F.length(h)).alias("length"),
-            kept.alias("kept"),
-        )
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>").alias("spans"))
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(hits))
+        parts = F.zip_with(gaps, hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("length")))
+        none = F.array().cast(SPANS)
 
         def step(state: Column, part: Column) -> Column:
             start = state["at"] + part["gap"]
-            span = F.struct(
-                start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), (start + part["length"]).alias("end")
-            )
-            return F.struct(
-                (start + part["length"]).alias("at"),
-                F.when(part["kept"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
-            )
+            end = start + part["length"]
+            span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
+            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+        def step_block(state: Column, block: Column) -> Column:
+            inner = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+            return let(inner, lambda i: F.struct(i["at"].alias("at"), F.concat(state["blocks"], F.array(i["spans"])).alias("blocks")))
 
-        none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
-        return F.when(F.size(hits) == 0, none).otherwise(F.aggregate(parts, begin, step, lambda s: s["spans"]))
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+        spans = F.when(F.size(hits) == 0, none).otherwise(F.aggregate(blocks_of(parts), begin, step_block, lambda s: F.flatten(s["blocks"])))
+        return then(spans, hits) if then else spans
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
 
 
 def base_spans(text: Column) -> Column:
     """Spans of the known shapes, by start, then kind."""
-    long_enough = lambda t: F.transform(F.regexp_extract_all(t, F.lit(ASSIGNMENT), F.lit(2)), lambda v: F.length(v) >= MIN_ASSIGNED)
+
+    def long_enough(spans: Column, _: Column) -> Column:
+        values = F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(2))
+        kept = F.zip_with(spans, values, lambda span, value: F.when(F.length(value) >= MIN_ASSIGNED, span))
+        return F.filter(kept, lambda span: span.isNotNull())
+
     return F.sort_array(
         F.concat(spans_of(text, ASSIGNMENT, "assign", long_enough), spans_of(text, ACCESS_KEY, "access"), spans_of(text, HEX_RUN, "hex"))
     )
 
 
+def outside_assignments(candidates: Column, base: Column) -> Column:
+    """The candidates, in order, that overlap no assignment; each block is compared with the assignments in its reach."""
+
+    def check(block: Column) -> Column:
+        first, last = F.element_at(block, 1)["span"]["start"], F.element_at(block, -1)["span"]["end"]
+        near = F.filter(base, lambda b: (b["kind"] == "assign") & (b["start"] < last) & (first < b["end"]))
+        return let(near, lambda n: F.filter(block, lambda c: ~F.exists(n, lambda b: (b["start"] < c["span"]["end"]) & (c["span"]["start"] < b["end"]))))
+
+    return F.when(F.size(candidates) == 0, candidates).otherwise(F.flatten(F.transform(blocks_of(candidates), check)))
+
+
 def _upper_tail(z: Column) -> Column:
     """Chance that a standard normal variable exceeds ``z``, to about four digits."""
     z = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), z))
@@ -151,17 +174,17 @@ def find_secrets(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id"
     """
     whole = F.coalesce(docs[text], F.lit(""))
 
-    def candidates(hits: Column) -> Column:
-        test = lambda s: let(F.substring(whole, s["start"] + 1, s["end"] - s["start"]), tested)
-        return F.transform(hits, lambda s: let(test(s), lambda t: F.struct(s.alias("span"), t["class"].alias("class"), t["step"].alias("step"))))
+    def candidates(spans: Column, hits: Column) -> Column:
+        test = lambda span, t: F.struct(span.alias("span"), t["class"].alias("class"), t["step"].alias("step"))
+        # A string that holds a key or a long hexadecimal run is reported already.
+        known = lambda hit: hit.rlike(ACCESS_KEY) | hit.rlike(HEX_RUN)
+        tests = F.zip_with(spans, hits, lambda span, hit: F.when(~known(hit), let(tested(hit), lambda t: test(span, t))))
+        return F.filter(tests, lambda t: t.isNotNull())
 
     scanned = docs.select(
-        docs[id_column].alias("doc_id"), base_spans(whole).alias("base"), let(spans_of(whole, CANDIDATE, "random"), candidates).alias("candidates")
-    )
-    # Strings inside a known shape are reported already.
-    outside = F.filter(
-        "candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["span"]["end"]) & (c["span"]["start"] < b["end"]))
+        docs[id_column].alias("doc_id"), base_spans(whole).alias("base"), spans_of(whole, CANDIDATE, "random", candidates).alias("candidates")
     )
+    outside = outside_assignments(F.col("candidates"), F.col("base"))
     found = materialise(spark, scanned.withColumn("candidates", outside), new_run_dir(spark, "secrets"))
     limits = rejection_steps(found)
     if limits:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoledger.llm.batches import slices
+from ecoledger.llm.language_id import drawn
 from ecoledger.session import new_run_dir
 from ecoledger.tables import materialise, read_table
 from ecoledger.workers import ship_package
@@ -187,12 +188,11 @@ def learn_toxicity(
     spark = docs.sparkSession
     ship_package(spark)
     known = labels.select(labels[id_column].alias("id"), labels[label].cast("long").alias("label")).where("id IS NOT NULL AND label IN (0, 1)")
-    share = min(1.0, MAX_LEARNED_ROWS / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.where(drawn("id", F.lit(max(1, known.count())), MAX_LEARNED_ROWS))
     texts = docs.select(docs[id_column].alias("id"), docs[text].alias("text")).where("text IS NOT NULL")
     # The drawn labels are bounded by MAX_LEARNED_ROWS, so they can go to every task.
     folder = new_run_dir(spark, "toxicity")
-    sample = materialise(spark, texts.join(F.broadcast(drawn), "id"), f"{folder}/sample")
+    sample = materialise(spark, texts.join(F.broadcast(chosen), "id"), f"{folder}/sample")
     lexicon = learn_lexicon(sample.select("text", "label"))
     part = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(CALIBRATION_FOLDS)) == 0
     measured = with_features(sample.select("text", "label", part.alias("calibrates")), lexicon)
