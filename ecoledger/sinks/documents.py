@@ -68,7 +68,8 @@ def write_payload_files(payloads: DataFrame, path: str, files: int) -> None:
     context = payloads.sparkSession.sparkContext
     folder = context._jvm.org.apache.hadoop.fs.Path(path)
     system = folder.getFileSystem(context._jsc.hadoopConfiguration())
-    written = sorted((f for f in system.listStatus(folder) if f.getPath().getName().startswith("part-")), key=lambda f: f.getPath().getName())
+    number = lambda file: int(file.getPath().getName().split("-")[1])
+    written = sorted((f for f in system.listStatus(folder) if f.getPath().getName().startswith("part-")), key=number)
     newest = max((f.getModificationTime() for f in written), default=0)
     for age, file in enumerate(reversed(written)):
         system.setTimes(file.getPath(), newest - 1000 * age, -1)

@@ -4,6 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ecoledger.operators import ids
+from ecoledger.operators.ordered import with_previous
 
 KEYS = st.lists(
     st.tuples(st.integers(min_value=-50, max_value=500), st.integers(min_value=0, max_value=3), st.integers(min_value=0, max_value=9)),
@@ -32,3 +33,15 @@ def test_running_total_is_exclusive_prefix_sum(spark, rows, width):
         want[(k, p)] = total
         total += w
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 40), st.integers(0, 9)), unique_by=lambda r: r[:2], min_size=1, max_size=40))
+def test_previous_values_match_a_window_over_whole_groups(spark, rows):
+    frame = spark.createDataFrame(rows, "k int, seq int, v int")
+    found = {(r.k, r.seq): r.before for r in with_previous(frame, "k", "seq", "v", "before", bucket_width=8).collect()}
+    expected, last = {}, {}
+    for k, seq, v in sorted(rows):
+        expected[k, seq] = last.get(k)
+        last[k] = v
+    assert found == expected
