@@ -6,10 +6,10 @@ benchmark items are compared by cosine. Candidates are then read word by word:
 the longest common subsequence of item and passage must cover most of the item,
 and where the item has an answer in words, that of the answer half of it.
 
-The benchmark is the query set: it is taken in blocks of bounded size, each held
-against all documents. Only words of the block matter to any of these measures,
-so documents are first reduced to the ids of those words, and the later passes
-read nothing else.
+Only words of the benchmark matter to any of these measures, so documents are
+first reduced to the ids of those words; their texts are read once, however many
+items there are. The benchmark is the query set: it is taken in blocks of bounded
+size, each held against all reduced documents.
 """
 
 from __future__ import annotations
@@ -62,20 +62,35 @@ def common_subsequence(one: list[int], other: list[int]) -> int:
 
 @dataclass
 class Block:
-    """A bounded part of the benchmark; its words are numbered from 1, and 0 stands for any other."""
+    """A bounded part of the benchmark; its words are numbered from 1, and 0 stands for any other.
+
+    ``local`` holds these numbers by the word's id in the whole benchmark.
+    """
 
     ids: list
     items: list[list[int]]
     answers: list[list[int]]
-    vocabulary: dict[str, int]
+    local: np.ndarray
+    size: int
 
     @classmethod
-    def of(cls, rows: list) -> Block:
-        vocabulary: dict[str, int] = {}
-        numbered = lambda text: [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words(text)]
+    def of(cls, rows: list, vocabulary: dict[str, int]) -> Block:
+        numbers: dict[int, int] = {}
+        numbered = lambda text: [numbers.setdefault(vocabulary[w], len(numbers) + 1) for w in words(text)]
         items = [numbered(r.text) for r in rows]
         answers = [numbered(r.answer) for r in rows]
-        return cls([r.item_id for r in rows], items, answers, vocabulary)
+        local = np.zeros(len(vocabulary) + 1, np.int32)
+        local[list(numbers)] = list(numbers.values())
+        return cls([r.item_id for r in rows], items, answers, local, len(numbers) + 1)
+
+
+def vocabulary_of(items: DataFrame) -> dict[str, int]:
+    """All words of the benchmark and its answers, numbered from 1; it grows with the language, not with the corpus."""
+    vocabulary: dict[str, int] = {}
+    for row in items.select("text", "answer").toLocalIterator():
+        for word in [*words(row.text), *words(row.answer)]:
+            vocabulary.setdefault(word, len(vocabulary) + 1)
+    return vocabulary
 
 
 @dataclass
@@ -122,17 +137,17 @@ class Passages:
         return np.add.reduceat(rows[self.term] * self.value[:, None], self.begins, axis=0)
 
 
-def _documents(batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the reduced documents: the slice, all its word ids, and where each document's begin."""
+def _documents(batches, local: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the reduced documents: the slice, all its words as numbered in a block, and where each document's begin."""
     for part in slices(batches):
         column = part.column("words")
         ends = np.asarray(column.offsets)
-        yield part, np.asarray(column.values)[ends[0] : ends[-1]], ends - ends[0]
+        yield part, local[np.asarray(column.values)[ends[0] : ends[-1]]], ends - ends[0]
 
 
-def _reduce_documents(docs: DataFrame, block: Block, path: str) -> DataFrame:
-    """Documents that share any word with the block, as word ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(block.vocabulary)
+def _reduce_documents(docs: DataFrame, vocabulary: dict[str, int], path: str) -> DataFrame:
+    """The documents as ids of the benchmark's words; 0 stands for any other."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def reduce(batches):
         get = shared.value.get
@@ -146,11 +161,11 @@ def _reduce_documents(docs: DataFrame, block: Block, path: str) -> DataFrame:
 
 def _term_weights(reduced: DataFrame, block: Block) -> np.ndarray:
     """Inverse document frequencies over all passages; 0 for words too common to tell passages apart."""
-    size = len(block.vocabulary) + 1
+    size, shared = block.size, reduced.sparkSession.sparkContext.broadcast(block.local)
 
     def count(batches):
         counts, known = np.zeros(size, np.int64), np.arange(size) > 0
-        for _, ids, ends in _documents(batches):
+        for _, ids, ends in _documents(batches, shared.value):
             at, passage, first = Passages.places(ids, ends, known)
             counts += np.bincount(np.unique(passage * size + ids[at]) % size, minlength=size)
             counts[0] += first[-1]
@@ -183,13 +198,13 @@ def _latent_basis(reduced: DataFrame, block: Block, weights: np.ndarray) -> np.n
     passages and Spark adds up the partitions. The items are passages too and
     weigh more than all others, so that the space keeps their directions.
     """
-    size = len(weights)
+    size, shared = len(weights), reduced.sparkSession.sparkContext.broadcast(block.local)
     k = min(DIMENSIONS, size)
     draw = lambda: np.random.default_rng(11).standard_normal((size, k)).astype(np.float32)
 
     def partial(batches):
         random, total = draw(), np.zeros((size, k), np.float32)
-        for _, ids, ends in _documents(batches):
+        for _, ids, ends in _documents(batches, shared.value):
             found = Passages.of(ids, ends, weights)
             if len(found.term):
                 owner = np.repeat(np.arange(len(found.held)), np.diff([*found.begins, len(found.term)]))
@@ -223,11 +238,12 @@ def _search(reduced: DataFrame, block: Block, weights: np.ndarray, basis: np.nda
     queries = _item_passages(block, weights) @ basis
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-12)
     likeness = (basis @ queries.T).astype(np.float32)
-    shared = reduced.sparkSession.sparkContext.broadcast((block.ids, block.items, block.answers, weights, likeness))
+    shared = reduced.sparkSession.sparkContext.broadcast((block, weights, likeness))
 
     def search(batches):
-        item_ids, items, answers, weights, likeness = shared.value
-        for part, ids, ends in _documents(batches):
+        block, weights, likeness = shared.value
+        items, answers = block.items, block.answers
+        for part, ids, ends in _documents(batches, block.local):
             passages = Passages.of(ids, ends, weights)
             cosines = passages.sums(likeness) if len(passages.term) else np.zeros((0, len(items)))
             best: dict[tuple[int, int], tuple] = {}
@@ -242,7 +258,7 @@ def _search(reduced: DataFrame, block: Block, weights: np.ndarray, basis: np.nda
                     answer = common_subsequence(answers[i], near) / len(answers[i]) if answers[i] else None
                     if answer is None or answer >= MIN_ANSWER_SHARE:
                         best[row, i] = (share, answer, float(cosines[p, i]), start)
-            found = [(row, item_ids[i], *b) for (row, i), b in best.items()]
+            found = [(row, block.ids[i], *b) for (row, i), b in best.items()]
             columns = list(zip(*found)) or [()] * 6
             types = [pa.float64(), pa.float64(), pa.float64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
@@ -271,11 +287,12 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
     rows = docs.select(docs[id_column].alias("doc_id"), docs[text].alias("text"))
     answer = benchmark["answer"].cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select(benchmark["item_id"].cast("string").alias("item_id"), benchmark["text"].alias("text"), answer.alias("answer"))
-    items = iter(items.where(F.col("text").rlike(r"[\p{L}\p{N}]")).toLocalIterator())
-    found = []
-    while part := list(islice(items, BLOCK_ITEMS)):
-        block = Block.of(part)
-        reduced = _reduce_documents(rows, block, f"{folder}/words-{len(found)}")
+    items = items.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+    vocabulary = vocabulary_of(items)
+    reduced = _reduce_documents(rows, vocabulary, f"{folder}/words") if vocabulary else None
+    remaining, found = iter(items.toLocalIterator()), []
+    while part := list(islice(remaining, BLOCK_ITEMS)):
+        block = Block.of(part, vocabulary)
         weights = _term_weights(reduced, block)
         found.append(_search(reduced, block, weights, _latent_basis(reduced, block, weights)))
     if not found:

@@ -7,7 +7,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from ecoledger.llm import language_id, secret_scan, word_bpe
+from ecoledger.llm import decontamination, language_id, secret_scan, word_bpe
 from ecoledger.llm.ordered_files import file_order
 
 
@@ -80,3 +80,19 @@ def test_remembered_runs_stay_within_their_bytes(monkeypatch):
         assert held[str(i)] == b"x" * len(str(i))
         assert held["long" * 100] == b"x" * 400
     assert len(held) < 100 and "long" * 100 not in held
+
+
+def test_texts_are_read_once_for_any_number_of_benchmark_items(spark, monkeypatch):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=6))
+    items = [(str(i), " ".join(word() for _ in range(20))) for i in range(30)]
+    docs = [(i, " ".join(word() for _ in range(150)) + " " + items[i][1] + " " + " ".join(word() for _ in range(40))) for i in range(0, 30, 3)]
+    docs += [(100 + i, " ".join(word() for _ in range(300))) for i in range(200)]
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string")
+    reads = []
+    reduce = decontamination._reduce_documents
+    monkeypatch.setattr(decontamination, "_reduce_documents", lambda *args: reads.append(1) or reduce(*args))
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 10)
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(spark, *frames).collect()}
+    assert found == {(i, str(i)) for i in range(0, 30, 3)}
+    assert len(reads) == 1
