@@ -7,6 +7,7 @@ and ``benchmark.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ecoledger.llm import decontamination, language_id, simhash_dedup, source_mixing, token_files, word_bpe
 from ecoledger.session import new_run_dir
@@ -18,8 +19,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     filters = language_id.learn_languages(docs)
     if not filters.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    judged = language_id.identify_languages(docs, filters)
-    return judged.where(judged["lang_pred"] != language_id.UNKNOWN).select(*docs.columns)
+    # Rows travel whole, so that a column named like a prediction keeps its values.
+    judged = language_id.identify_languages(docs.select(F.struct("*").alias("row"), "text"), filters)
+    return judged.where(judged["lang_pred"] != language_id.UNKNOWN).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
