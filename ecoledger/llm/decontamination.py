@@ -309,7 +309,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
     key = lambda: F.struct(docs[id_column].alias("id"), F.xxhash64(docs[text]).alias("hash"))
     keyed = docs.select(key().alias("key"), docs[text].alias("text"))
     leaks = materialise(spark, find_leaks(spark, keyed, benchmark, "key", "text").select("doc_id").distinct(), new_run_dir(spark, "leaking"))
-    return docs.join(leaks.select(F.col("doc_id").alias("leaking")), key().eqNullSafe(F.col("leaking")), "left_anti")
+    return docs.join(leaks, key().eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
 def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,11 @@ Copies share one fingerprint and enter the index once, however many there are.
 Where many similar fingerprints meet, links are found by flooding: each
 fingerprint reached is compared with those not reached yet, which gives the
 links that hold the group together instead of all its pairs.
+
+Long lists of the index are split by a fourth byte. As linked fingerprints share
+four, each pair still meets in one of the parts. Of all fingerprints within four
+bits of a given one, at most 41,449 have four given bytes in common with it, so
+altered copies of one text give parts of bounded size, however many there are.
 """
 
 from __future__ import annotations
@@ -30,6 +35,8 @@ from ecoledger.workers import ship_package
 
 MAX_BITS = 4
 BYTES = 8
+# Longer lists of the index are split.
+LONG_LIST = 1000
 
 
 def position_triples() -> list[tuple[int, ...]]:
@@ -48,6 +55,17 @@ def position_triples() -> list[tuple[int, ...]]:
     return chosen
 
 
+def split_long_lists(index: DataFrame) -> DataFrame:
+    """The index with each list of over ``LONG_LIST`` fingerprints dealt to lists that share a fourth byte, at any position left."""
+    long = index.groupBy("posting").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LONG_LIST).select("posting", F.lit(True).alias("long"))
+    others = F.array(*[F.array(*[F.lit(p) for p in range(BYTES) if p not in triple]) for triple in position_triples()])
+    byte = lambda p: F.call_function("shiftrightunsigned", F.col("fingerprint"), p * 8).bitwiseAND(F.lit(255))
+    # Negative, so that parts are never taken for whole lists.
+    parts = F.transform(F.get(others, (F.col("posting") % 32).cast("int")), lambda p: -1 - ((F.col("posting") * BYTES + p) * 256 + byte(p)))
+    lists = F.when(F.col("long"), parts).otherwise(F.array("posting"))
+    return index.join(long, "posting", "left").select(F.explode(lists).alias("posting"), "fingerprint")
+
+
 def _linked(one: np.ndarray, other: np.ndarray, max_bits: int) -> np.ndarray:
     """Which pairs share enough bytes and differ in few enough bits."""
     differing = one ^ other
@@ -97,7 +115,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         yield _links_batch(rest_keys, rest, max_bits)
 
     index = prints.select(F.explode(F.array(*postings)).alias("posting"), "fingerprint")
-    ordered = index.repartition("posting").sortWithinPartitions("posting")
+    ordered = split_long_lists(index).repartition("posting").sortWithinPartitions("posting")
     return ordered.mapInArrow(meet, "a long, b long").distinct()
 
 
@@ -150,9 +168,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_column: str =
     keyed = docs.select(F.struct(docs[id_column].isNull().alias("none"), docs[id_column].alias("id"), F.xxhash64(docs[text]).alias("hash")).alias("key"), docs[text].alias("text"))
     grouped = group_near_duplicates(spark, keyed, id_column="key", text="text")
     kept = grouped.select(F.col("component_id.id").alias("kept_id"), F.col("component_id.hash").alias("kept_hash")).distinct()
-    hashed = docs.withColumn("kept_hash", F.xxhash64(docs[text])).withColumn("kept_id", docs[id_column])
-    same = hashed["kept_id"].eqNullSafe(kept["kept_id"]) & (hashed["kept_hash"] == kept["kept_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["kept_id", "kept_hash"]).drop("kept_id", "kept_hash")
+    # Rows travel whole, so that none of their columns can clash with the key's.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_column].alias("id"), F.xxhash64(docs[text]).alias("hash"))
+    same = rows["id"].eqNullSafe(kept["kept_id"]) & (rows["hash"] == kept["kept_hash"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

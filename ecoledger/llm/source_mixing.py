@@ -161,13 +161,14 @@ def mix_sources(
 def take_mix(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it."""
     key = F.struct(docs[id_column].alias("id"), F.xxhash64(*[docs[c] for c in docs.columns]).alias("hash"))
-    keyed = docs.withColumn("mix_key", key)
-    mixed = mix_sources(spark, keyed, id_column="mix_key", text=text, source=source)
-    taken = mixed.where("copies > 0").select(F.col("doc_id").alias("mix_taken"), "copies")
+    # Rows travel whole, so that none of their columns can clash with those of the mix.
+    keyed = docs.select(key.alias("key"), docs[text].alias("text"), docs[source].alias("source"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    mixed = mix_sources(spark, keyed.drop("row"), id_column="key")
+    taken = mixed.where("copies > 0").select(F.col("doc_id").alias("taken"), "copies")
     # Fully equal rows are one row here; their copies come back together.
-    once = keyed.dropDuplicates(["mix_key"])
-    joined = once.join(taken, once["mix_key"] == taken["mix_taken"])
-    return joined.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    once = keyed.select("key", "row").dropDuplicates(["key"])
+    joined = once.join(taken, once["key"] == taken["taken"])
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("row.*")
 
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
