@@ -126,12 +126,13 @@ def load_species_by_offset(
     return batch, count
 
 
-def _slice_runs(spark: SparkSession, rows: DataFrame, run_col, path: str) -> dict[int, int]:
-    """Write rows partitioned by run number; returns rows per run."""
-    sliced = rows.withColumn("run", run_col)
-    sliced.write.partitionBy("run").parquet(path)
-    written = spark.read.schema(sliced.schema).parquet(path)
-    return {r["run"]: r["n"] for r in written.groupBy("run").agg(F.count(F.lit(1)).alias("n")).collect()}
+def _report_runs(spark: SparkSession, source: str, read: DataFrame, final: tuple[int, int]) -> DataFrame:
+    """One row per run of a drained source, from its rows with ``run`` and ``stored``, and one for the final load."""
+    last = stored_max(read, "run")
+    counts = read.groupBy("run").agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("stored").alias("rows_stored"))
+    runs = spark.range(1, last + 1).select(F.col("id").cast("int").alias("run")).join(counts, "run", "left").fillna(0)
+    ended = spark.createDataFrame([(last + 1, *final)], "run int, rows_read bigint, rows_stored bigint")
+    return runs.union(ended).select(F.lit(source).alias("source"), "run", "rows_read", "rows_stored")
 
 
 def drain_offset_loads(spark: SparkSession, store: TableStore, series: DataFrame, assessments: DataFrame, n: int = vocab.LOAD_BATCH_ROWS) -> DataFrame:
@@ -145,42 +146,24 @@ def drain_offset_loads(spark: SparkSession, store: TableStore, series: DataFrame
     run_dir = new_run_dir(spark, "offset-drain")
     ensure_region_anomaly_tables(store)
     seed_species_dimensions(store)
-    report = []
 
     mark = anomaly_mark(store)
-    pending = cast_anomaly(series.where(F.col("seq") >= mark))
-    run_of = ((F.col("seq") - mark) / n).cast("long") + 1
-    accepted = pending.where(~F.col("rejected")).select(
-        "seq", (F.col("seq") + 1).alias("id"), region_id_ignoring_case(F.col("region")).alias("region_id"), "year", "anomaly"
+    pending = cast_anomaly(series.where(F.col("seq") >= mark)).select(
+        F.expr(f"int((seq - {mark}) div {n}) + 1").alias("run"), (F.col("seq") + 1).alias("id"), "region", "year", "anomaly", "rejected"
     )
-    refused = pending.where("rejected").select("seq", (F.col("seq") + 1).alias("id"), F.lit("year or anomaly does not cast").alias("reason"))
-    stored_sizes = _slice_runs(spark, accepted, run_of, f"{run_dir}/anomalies")
-    refused_sizes = _slice_runs(spark, refused, run_of, f"{run_dir}/rejects")
-    for run in range(1, max([0, *stored_sizes, *refused_sizes]) + 1):
-        batches = {}
-        if stored_sizes.get(run):
-            batches["noaa_yearly_data"] = spark.read.parquet(f"{run_dir}/anomalies/run={run}").select(
-                "id", "region_id", "year", "anomaly"
-            ).coalesce(1)
-        if refused_sizes.get(run):
-            batches["noaa_yearly_rejects"] = spark.read.parquet(f"{run_dir}/rejects/run={run}").select("id", "reason").coalesce(1)
-        store.append_all(batches)
-        stored = stored_sizes.get(run, 0)
-        report.append(("anomalies", run, stored + refused_sizes.get(run, 0), stored))
-    _, read, stored = load_anomalies_by_offset(spark, store, series, n)
-    report.append(("anomalies", len(report) + 1, read, stored))
+    pending = materialise(spark, pending, f"{run_dir}/anomalies")
+    accepted = pending.where(~F.col("rejected")).select("run", "id", region_id_ignoring_case(F.col("region")).alias("region_id"), "year", "anomaly")
+    refused = pending.where("rejected").select("run", "id", F.lit("year or anomaly does not cast").alias("reason"))
+    store.append_in_turns({"noaa_yearly_data": accepted, "noaa_yearly_rejects": refused}, "run")
+    _, *final = load_anomalies_by_offset(spark, store, series, n)
+    anomalies = _report_runs(spark, "anomalies", pending.select("run", (~F.col("rejected")).alias("stored")), final)
 
     mark = stored_max(store.read("species", schemas.REGION_SPECIES), "id")
-    slices = entries_after(assessments, mark).select(*[f.name for f in schemas.REGION_SPECIES.fields])
-    sizes = _slice_runs(spark, slices, ((F.col("id") - mark - 1) / n).cast("long") + 1, f"{run_dir}/species")
-    runs = 0
-    for run in range(1, max([0, *sizes]) + 1):
-        store.append("species", spark.read.parquet(f"{run_dir}/species/run={run}").select(*[f.name for f in schemas.REGION_SPECIES.fields]).coalesce(1))
-        report.append(("species", run, sizes[run], sizes[run]))
-        runs = run
-    _, stored = load_species_by_offset(spark, store, asm.entries(assessments), n)
-    report.append(("species", runs + 1, stored, stored))
-    return spark.createDataFrame(report, "source string, run int, rows_read bigint, rows_stored bigint")
+    entries = entries_after(assessments, mark).select(F.expr(f"int((id - {mark + 1}) div {n}) + 1").alias("run"), *schemas.REGION_SPECIES.fieldNames())
+    entries = materialise(spark, entries, f"{run_dir}/species")
+    store.append_in_turns({"species": entries}, "run")
+    _, left = load_species_by_offset(spark, store, asm.entries(assessments), n)
+    return anomalies.union(_report_runs(spark, "species", entries.select("run", F.lit(True).alias("stored")), (left, left))).orderBy("source", "run")
 
 
 def entries_after(assessments: DataFrame, mark: int) -> DataFrame:

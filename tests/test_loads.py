@@ -96,6 +96,33 @@ def test_capped_drain_converges_to_one_uncapped_load(spark):
     assert rows_of(drained.read("weather_details")) == rows_of(whole.read("weather_details"))
 
 
+def _jobs_of(spark, drain):
+    tracker = spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup(), default=-1)
+    assert drain().count() > 100
+    return max(tracker.getJobIdsForGroup()) - before
+
+
+def test_interrupted_turns_leave_whole_ones_and_can_be_replaced(spark, monkeypatch):
+    store = TableStore(spark, new_run_dir(spark, "test-turns"))
+    rows = spark.createDataFrame([(i // 2 + 1, i) for i in range(8)], "turn int, id bigint")
+    reach = TableStore._reach
+
+    def fail_at_third(self, path_of, system, folder, number):
+        assert sorted(r.id for r in store.read("one").collect()) == list(range(2 * number - 2))
+        if number == 3:
+            raise OSError("made up for the test")
+        reach(self, path_of, system, folder, number)
+
+    monkeypatch.setattr(TableStore, "_reach", fail_at_third)
+    with pytest.raises(OSError):
+        store.append_in_turns({"one": rows, "other": rows.where("turn <> 2")}, "turn")
+    assert sorted(r.id for r in store.read("one").collect()) == [0, 1, 2, 3]
+    assert sorted(r.id for r in store.read("other").collect()) == [0, 1]
+    store.replace_all({"one": store.read("one").where("id > 0")})
+    assert sorted(r.id for r in store.read("one").collect()) == [1, 2, 3]
+
+
 def _series(spark, rows):
     return spark.createDataFrame(rows, "seq bigint, region string, year string, anomaly string")
 
@@ -170,6 +197,13 @@ def test_offset_drain_reads_every_position_once(spark):
     assert sorted(r.id for r in store.read("species").collect()) == list(range(1, 31))
 
 
+def test_runs_of_an_offset_drain_need_no_jobs_of_their_own(spark):
+    series = _series(spark, [(i, "globe", "2024", "1.2") for i in range(100)])
+    assessments = _assessments(spark, [(i, f"sp{i}", None, None, None, None, None) for i in range(100)])
+    store = TableStore(spark, new_run_dir(spark, "test-region-store"))
+    assert _jobs_of(spark, lambda: species_load.drain_offset_loads(spark, store, series, assessments, n=1)) < 120
+
+
 def test_ensure_tables_keeps_rows_and_is_idempotent(spark):
     store = TableStore(spark, new_run_dir(spark, "test-ensure"))
     store.seed("species", spark.createDataFrame([(1, "a", None, None, 3)], schemas.SPECIES), schemas.SPECIES)
