@@ -210,30 +210,17 @@ def drain_weather_loads(
     """
     run_dir = new_run_dir(spark, "weather-drain")
     planned, _, weather_start, _ = plan_weather_load(spark, store, payloads, locations, run_dir, new_weather_only=True)
-    slices_dir = f"{run_dir}/slices"
-    sliced = planned.withColumn("run", ((F.col("weather_id") - weather_start - 1) / max_rows).cast("long") + 1)
-    sliced.write.partitionBy("run").parquet(slices_dir)
-    sizes = {
-        r["run"]: (r["n_weather"], r["n_details"])
-        for r in spark.read.schema(sliced.schema).parquet(slices_dir)
-        .groupBy("run")
-        .agg(F.count(F.lit(1)).alias("n_weather"), F.count(F.when(F.col("new_details"), 1)).alias("n_details"))
-        .collect()
-    }
-    runs = []
-    for run in sorted(sizes):
-        rows = spark.read.schema(planned.schema).parquet(f"{slices_dir}/run={run}").coalesce(1)
-        n_weather, n_details = sizes[run]
-        batches = {"weather": rows.select("weather_id", "location_id", "date", "temperature", "humidity", "precipitation")}
-        if n_details:
-            batches["weather_details"] = rows.where("new_details").select(
-                F.col("details_id").alias("id"), "location_id", "date", "wind_speed"
-            )
-        store.append_all(batches)
-        runs.append((run, n_weather))
+    sliced = planned.withColumn("run", F.expr(f"int((weather_id - {weather_start + 1}) div {max_rows}) + 1"))
+    store.append_in_turns(
+        {
+            "weather": sliced.select("run", "weather_id", "location_id", "date", "temperature", "humidity", "precipitation"),
+            "weather_details": sliced.where("new_details").select("run", F.col("details_id").alias("id"), "location_id", "date", "wind_speed"),
+        },
+        "run",
+    )
     final = load_weather(spark, store, payloads, locations, max_rows, f"{run_dir}/final")
-    runs.append((len(runs) + 1, final.stored["weather"]))
-    return spark.createDataFrame(runs, "run int, rows_stored bigint")
+    last = spark.createDataFrame([(stored_max(sliced, "run") + 1, final.stored["weather"])], "run int, rows_stored bigint")
+    return sliced.groupBy("run").agg(F.count(F.lit(1)).alias("rows_stored")).union(last).orderBy("run")
 
 
 def pending_fetch_worklist(

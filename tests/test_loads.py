@@ -103,6 +103,15 @@ def _jobs_of(spark, drain):
     return max(tracker.getJobIdsForGroup()) - before
 
 
+def test_runs_of_a_weather_drain_need_no_jobs_of_their_own(spark):
+    days = [_day(f"2030-02-{d:02d}", 1.0) for d in range(1, 6)]
+    payloads = _payloads(spark, [(i, f"k{i}", 5, 200, T0, _body(days)) for i in range(1, 25)])
+    locations = _locations(spark, [(i, f"k{i}") for i in range(1, 25)])
+    store = _store(spark, {})
+    assert _jobs_of(spark, lambda: weather_load.drain_weather_loads(spark, store, payloads, locations, max_rows=1)) < 120
+    assert store.read("weather").count() == store.read("weather_details").count() == 120
+
+
 def test_interrupted_turns_leave_whole_ones_and_can_be_replaced(spark, monkeypatch):
     store = TableStore(spark, new_run_dir(spark, "test-turns"))
     rows = spark.createDataFrame([(i // 2 + 1, i) for i in range(8)], "turn int, id bigint")
