@@ -11,7 +11,7 @@ from ecoledger.sources.forecast import read_forecast_cache
 from ecoledger.streaming.weather_ingest import stream_weather_ingest
 from ecoledger.tables import open_store, read_table
 
-STREAMED_FILES = 8
+STREAMED_BATCHES = 8
 
 
 def scan_anomaly_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def scan_forecast_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weather_ingest_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Drain the landed responses, as a stream of files, into the store."""
     run = new_run_dir(spark, "weather-stream")
-    sinks.write_payload_files(read_table(spark, data_dir, "forecast_payloads"), f"{run}/landed", STREAMED_FILES)
+    files = sinks.write_payload_batches(read_table(spark, data_dir, "forecast_payloads"), f"{run}/landed", STREAMED_BATCHES)
     return stream_weather_ingest(
         spark, f"{run}/landed", open_store(spark, data_dir, store_dir), read_table(spark, data_dir, "locations"),
-        f"{run}/checkpoint", f"{run}/out",
+        f"{run}/checkpoint", f"{run}/out", files,
     )

@@ -6,6 +6,8 @@ and reading them in path order gives back the source order.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from ecoledger.sources.forecast import parsed_days
 # Positions that one document covers; it is built in one task.
 ROWS_PER_DOCUMENT = 50_000
 RESPONSES_PER_DOCUMENT = 5_000
+# Text of forecast responses in one file; it is written in one task, too.
+RESPONSE_FILE_BYTES = 32 << 20
 
 
 def _json_text(value: Column) -> Column:
@@ -73,3 +77,14 @@ def write_payload_files(payloads: DataFrame, path: str, files: int) -> None:
     newest = max((f.getModificationTime() for f in written), default=0)
     for age, file in enumerate(reversed(written)):
         system.setTimes(file.getPath(), newest - 1000 * age, -1)
+
+
+def write_payload_batches(payloads: DataFrame, path: str, batches: int) -> int:
+    """Forecast responses in files for a stream of ``batches`` batches; returns the number of files in a batch.
+
+    Larger tables give more files, not larger ones.
+    """
+    size = payloads.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    files = max(1, ceil(size / (batches * RESPONSE_FILE_BYTES)))
+    write_payload_files(payloads, path, batches * files)
+    return files

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ecoledger import schemas, vocab
 from ecoledger.session import new_run_dir
-from ecoledger.sinks.documents import write_payload_files
+from ecoledger.sinks.documents import write_payload_batches
 from ecoledger.tables import read_table
 
 REQUEST = ["provider_key", "days", "http_status", "fetched_at", "body_digest"]
@@ -50,8 +50,8 @@ def stream_fetch_quota(spark: SparkSession, source_dir: str, requests_dir: str,
 def stream_fetch_quota_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed responses in files of rising payload id."""
     run = new_run_dir(spark, "fetch-quota")
-    write_payload_files(read_table(spark, data_dir, "forecast_payloads"), f"{run}/landed", files=4)
-    return stream_fetch_quota(spark, f"{run}/landed", f"{run}/requests", f"{run}/checkpoint")
+    files = write_payload_batches(read_table(spark, data_dir, "forecast_payloads"), f"{run}/landed", batches=4)
+    return stream_fetch_quota(spark, f"{run}/landed", f"{run}/requests", f"{run}/checkpoint", files)
 
 
 STREAM_FETCH_QUOTA_SQL = """

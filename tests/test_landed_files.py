@@ -1,5 +1,7 @@
 """Landed formats give back the tables they were written from."""
 
+from pyspark.sql import functions as F
+
 from ecoledger.plans import assessments, landed_files, weather_load
 from ecoledger.session import new_run_dir
 from ecoledger.sinks import documents as sinks
@@ -41,3 +43,15 @@ def test_forecast_cache_holds_the_first_usable_response_of_each_key(spark, sf001
 
 def test_stream_matches_batch_load(spark, sf001):
     assert rows_of(landed_files.stream_weather_ingest_job(spark, sf001)) == rows_of(weather_load.load_weather_job(spark, sf001))
+
+
+def test_larger_tables_are_streamed_from_more_files(spark, sf001, monkeypatch):
+    payloads = spark.read.parquet(f"{sf001}/forecast_payloads.parquet")
+    monkeypatch.setattr(sinks, "RESPONSE_FILE_BYTES", 20_000)
+    path = new_run_dir(spark, "test-batches")
+    files = sinks.write_payload_batches(payloads, path, batches=2)
+    size = payloads.agg(F.sum(F.octet_length("body"))).first()[0]
+    assert files > 1 and 2 * files * 20_000 >= size
+    sizes = [r[0] for r in spark.read.parquet(path).groupBy(F.input_file_name()).agg(F.sum(F.octet_length("body"))).select("sum(octet_length(body))").collect()]
+    assert max(sizes) < 3 * 20_000
+    assert spark.read.parquet(path).count() == payloads.count()
