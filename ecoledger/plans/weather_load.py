@@ -51,7 +51,8 @@ def first_arrivals(records: DataFrame) -> DataFrame:
 
 
 def _stored_keys(table: DataFrame, flag: str) -> DataFrame:
-    return table.select("location_id", "date").distinct().withColumn(flag, F.lit(True))
+    # Sorted, as the winners are dealt out by the same key; broadcast, the keys would pass through the driver.
+    return table.select("location_id", "date").distinct().withColumn(flag, F.lit(True)).hint("merge")
 
 
 def pending_rows(
@@ -117,10 +118,10 @@ def plan_weather_load(
     weather_start, details_start = concurrently(lambda: stored_max(weather, "weather_id"), lambda: stored_max(details, "id"))
     weather_ids = assign_dense_ids(
         pending.where("new_weather").select("location_id", "date", "payload_id", "position"), ID_ORDER, weather_start, "weather_id"
-    ).select("location_id", "date", "weather_id")
+    ).select("location_id", "date", "weather_id").hint("merge")
     details_ids = assign_dense_ids(
         pending.where("new_details").select("location_id", "date", "payload_id", "position"), ID_ORDER, details_start, "details_id"
-    ).select("location_id", "date", "details_id")
+    ).select("location_id", "date", "details_id").hint("merge")
     planned = pending.join(weather_ids, ["location_id", "date"], "left").join(details_ids, ["location_id", "date"], "left")
     return materialise(spark, planned, f"{run_dir}/planned"), days, weather_start, details_start
 
@@ -158,7 +159,7 @@ def commit_missing_weather_rows(store: TableStore, planned: DataFrame) -> None:
         return
 
     def stored(name, schema):
-        return store.read(name, schema).where(F.col("date").between(bounds[0], bounds[1])).select(*keys)
+        return store.read(name, schema).where(F.col("date").between(bounds[0], bounds[1])).select(*keys).hint("merge")
 
     weather_rows = planned.where("new_weather").join(stored("weather", schemas.WEATHER), keys, "left_anti")
     details_rows = planned.where("new_details").join(stored("weather_details", schemas.WEATHER_DETAILS), keys, "left_anti")

@@ -81,6 +81,15 @@ def test_weather_load_first_arrival_wins_and_rerun_adds_nothing(spark):
     assert again.stored == {"weather": 0, "weather_details": 0}
 
 
+def test_stored_days_and_cities_stay_off_the_driver(spark, capsys):
+    store = _store(spark, {"weather": [(7, 1, dt.date(2030, 1, 1), 0.0, 50.0, 0.0)]})
+    payloads = _payloads(spark, [(1, "k1", 5, 200, T0, _body([_day("2030-01-01", 9.0)]))])
+    records = weather_load.conformed_records(payloads, _locations(spark, [(1, "k1")]))
+    weather_load.pending_rows(records, store.read("weather"), store.read("weather_details")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_capped_drain_converges_to_one_uncapped_load(spark):
     days = [_day(f"2030-02-{d:02d}", float(d)) for d in range(1, 6)]
     payloads = _payloads(spark, [(i, f"k{i % 7}", 5, 200, T0, _body(days)) for i in range(1, 15)])
