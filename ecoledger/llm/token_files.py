@@ -80,6 +80,8 @@ def read_checksums(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the CRC-32 of the ids as little-endian unsigned 32-bit integers."""
 
     def digest(batches):
+        # Workers that wrote the files serve here, too, and would hold their encoders' memory to the end.
+        word_bpe.forget_runs()
         for batch in batches:
             tokens = batch.column("tokens")
             ids = np.asarray(tokens.values, "<u4")

@@ -260,6 +260,14 @@ def load(path: str) -> WordBpe:
     return _loaded[path]
 
 
+def forget_runs() -> None:
+    """Free what the encoders of this worker remember; they stay usable."""
+    for bpe in _loaded.values():
+        for remembered in (bpe.ids, bpe.deltas):
+            remembered.clear()
+            remembered.held = 0
+
+
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
     """A tokenizer file's path; the folder defaults to the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

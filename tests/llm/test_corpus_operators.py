@@ -86,6 +86,15 @@ def test_token_counts_of_odd_rows(odd, empty):
     assert token_counts.count_tokens(empty, word_bpe.tokenizer_file()).count() == 0
 
 
+def test_forgotten_runs_free_memory_and_are_encoded_anew():
+    bpe = word_bpe.load(word_bpe.tokenizer_file())
+    before = bpe.encode("wide rivers"), bpe.prefix_deltas("wide rivers")
+    assert bpe.ids and bpe.deltas
+    word_bpe.forget_runs()
+    assert not bpe.ids and not bpe.deltas and bpe.ids.held == bpe.deltas.held == 0
+    assert (bpe.encode("wide rivers"), bpe.prefix_deltas("wide rivers")) == before
+
+
 def test_token_files_round_trip(spark, odd, empty, tmp_path):
     bpe = word_bpe.load(word_bpe.tokenizer_file())
     token_files.write_token_files(odd, f"{tmp_path}/odd", word_bpe.tokenizer_file())
