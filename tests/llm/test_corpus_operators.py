@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -25,6 +26,7 @@ from ecoledger.llm import (
     toxicity,
     word_bpe,
 )
+from ecoledger.session import freed_shuffles
 
 WORDS = "river stone green walk table under seven light paper wind house glass north field bread music train cloud".split()
 SCHEMA = "doc_id long, text string, lang string, source string, score string, n_tokens int"
@@ -246,6 +248,28 @@ def test_no_two_choices_share_two_min_hashes():
     assert len(chosen) == 35 and all(len({*a} & {*b}) < 2 for a, b in combinations(chosen, 2))
 
 
+def test_shared_blocks_are_found_whole_and_leave_no_shuffle_files(spark, tmp_path):
+    rng = random.Random(10)
+    base = made_up_line(rng, 12)
+    texts = [" ".join([*base[:i], "changed", *base[i + 1 :]]) for i in range(12)] + [" ".join(made_up_line(rng, 12)) for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    signed = line_dedup.sign_lines(line_dedup.split_lines(docs)).collect()
+    blocks = {}
+    for row in signed:
+        for n, chosen in enumerate(line_dedup.choices()):
+            blocks.setdefault((n, *(row[f"low{i}"] for i in chosen)), []).append(row.hash)
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    rows = spark.createDataFrame(signed)
+    before = files()
+    with freed_shuffles(spark):
+        found = line_dedup.index_lines(spark, rows, str(tmp_path))
+    deadline = time.monotonic() + 20
+    while files() > before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert files() <= before
+    assert bag((r.hash, r.low.hash) for r in found.collect()) == bag((h, min(b)) for b in blocks.values() if len(b) > 1 for h in b)
+
+
 def test_line_groups_against_all_pairs(spark):
     def distance(a, b):
         row = list(range(len(b) + 1))
