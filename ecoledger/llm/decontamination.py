@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoledger.llm.batches import slices
-from ecoledger.session import new_run_dir
+from ecoledger.session import new_run_dir, small_batches
 from ecoledger.tables import materialise, read_table
 from ecoledger.workers import ship_package
 
@@ -308,7 +308,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
     """The rows of ``docs`` that hold no benchmark item."""
     key = lambda: F.struct(docs[id_column].alias("id"), F.xxhash64(docs[text]).alias("hash"))
     keyed = docs.select(key().alias("key"), docs[text].alias("text"))
-    leaks = materialise(spark, find_leaks(spark, keyed, benchmark, "key", "text").select("doc_id").distinct(), new_run_dir(spark, "leaking"))
+    with small_batches(spark):
+        leaks = materialise(spark, find_leaks(spark, keyed, benchmark, "key", "text").select("doc_id").distinct(), new_run_dir(spark, "leaking"))
     return docs.join(leaks, key().eqNullSafe(leaks["doc_id"]), "left_anti")
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ecoledger.llm.components import connected_components
 from ecoledger.llm.simhash import SHINGLE_WORDS, fingerprint_documents
-from ecoledger.session import new_run_dir
+from ecoledger.session import new_run_dir, small_batches
 from ecoledger.tables import materialise, read_table
 from ecoledger.workers import ship_package
 
@@ -148,7 +148,8 @@ def group_near_duplicates(
     repeated rows stay. An empty table gives no rows; other columns are ignored.
     """
     folder = new_run_dir(spark, "simhash")
-    printed = materialise(spark, fingerprint_documents(docs, shingle_words, id_column, text), f"{folder}/prints")
+    with small_batches(spark):
+        printed = materialise(spark, fingerprint_documents(docs, shingle_words, id_column, text), f"{folder}/prints")
     groups = materialise(spark, printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{folder}/groups")
     roots = connected_components(spark, link_fingerprints(groups.select("fingerprint"), max_bits))
     rooted = groups.join(roots, groups["fingerprint"] == roots["node"], "left").select(

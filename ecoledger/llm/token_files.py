@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ecoledger.llm import word_bpe
 from ecoledger.llm.batches import slices
 from ecoledger.llm.ordered_files import place, with_running_total
-from ecoledger.session import new_run_dir
-from ecoledger.tables import read_table
+from ecoledger.session import new_run_dir, small_batches
+from ecoledger.tables import materialise, read_table
 from ecoledger.workers import ship_package
 
 END_OF_DOCUMENT = 1
@@ -68,7 +68,8 @@ def write_token_files(
     # Texts are put in order before they are encoded: drawing the ranges reads the rows once more.
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     encoded = ordered.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, n_tokens long, tokens array<int>")
-    encoded.write.options(**LAYOUT).mode("errorifexists").parquet(path)
+    with small_batches(docs.sparkSession):
+        encoded.write.options(**LAYOUT).mode("errorifexists").parquet(path)
 
 
 def read_positions(spark: SparkSession, path: str) -> DataFrame:
@@ -95,6 +96,8 @@ def read_checksums(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(path).select("doc_id", "tokens", *place())
     id_type = rows.schema["doc_id"].dataType.simpleString()
     summed = rows.mapInArrow(digest, f"doc_id {id_type}, n_tokens long, ids_crc32 long, file string, row long")
+    with small_batches(spark):
+        summed = materialise(spark, summed, new_run_dir(spark, "checksums"))
     return with_running_total(spark, path, summed, "n_tokens", "start").select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

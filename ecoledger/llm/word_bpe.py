@@ -37,7 +37,7 @@ BLANK = regex.compile(r"\p{White_Space}")
 
 # Pairs of tokens, and bytes of runs with their values, remembered per worker; beyond this the memory starts afresh.
 MAX_REMEMBERED = 1_000_000
-MAX_REMEMBERED_BYTES = 256 << 20
+MAX_REMEMBERED_BYTES = 128 << 20
 # What an entry takes besides its characters; longer runs hardly ever come back.
 ENTRY_BYTES = 200
 LONG_RUN = 200

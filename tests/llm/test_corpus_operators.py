@@ -8,7 +8,9 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ecoledger.llm import (
@@ -26,7 +28,7 @@ from ecoledger.llm import (
     toxicity,
     word_bpe,
 )
-from ecoledger.session import freed_shuffles
+from ecoledger.session import freed_shuffles, small_batches
 
 WORDS = "river stone green walk table under seven light paper wind house glass north field bread music train cloud".split()
 SCHEMA = "doc_id long, text string, lang string, source string, score string, n_tokens int"
@@ -97,6 +99,17 @@ def test_forgotten_runs_free_memory_and_are_encoded_anew():
     assert (bpe.encode("wide rivers"), bpe.prefix_deltas("wide rivers")) == before
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["rows", "bytes"])
+
+    rows = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("a"), 10_000).alias("text"))
+    with small_batches(spark):
+        found = rows.mapInArrow(sizes, "rows long, bytes long").collect()
+    assert sum(r.rows for r in found) == 3000 and max(r.bytes for r in found) < 5 << 20
+
+
 def test_token_files_round_trip(spark, odd, empty, tmp_path):
     bpe = word_bpe.load(word_bpe.tokenizer_file())
     token_files.write_token_files(odd, f"{tmp_path}/odd", word_bpe.tokenizer_file())
