@@ -6,6 +6,7 @@ import time
 import zlib
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from ecoledger.llm import (
     toxicity,
     word_bpe,
 )
-from ecoledger.session import freed_shuffles, small_batches
+from ecoledger.session import checkpoint_root, freed_shuffles, small_batches
+from ecoledger.tables import Steps
 
 WORDS = "river stone green walk table under seven light paper wind house glass north field bread music train cloud".split()
 SCHEMA = "doc_id long, text string, lang string, source string, score string, n_tokens int"
@@ -283,6 +285,29 @@ def test_shared_blocks_are_found_whole_and_leave_no_shuffle_files(spark, tmp_pat
     assert bag((r.hash, r.low.hash) for r in found.collect()) == bag((h, min(b)) for b in blocks.values() if len(b) > 1 for h in b)
 
 
+def test_steps_are_removed_once_no_later_one_reads_them(spark):
+    runs = Path(checkpoint_root(spark).removeprefix("file://"), "ecoledger-runs")
+    before = set(runs.glob("*"))
+    rng = random.Random(12)
+    base = made_up_line(rng, 12)
+    texts = [" ".join([*base[:i], "changed", *base[i + 1 :]]) for i in range(6)]
+    result = line_dedup.drop_repeated_lines(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    left = {kind: [{x.name for x in run.iterdir()} for run in set(runs.glob(f"{kind}-*")) - before] for kind in ("lines", "components")}
+    assert left["lines"] == [{"found", "repeated"}]
+    assert left["components"] and all(len(names) == 1 for names in left["components"])
+    assert sum(r.n_removed for r in result.collect()) == 5
+
+
+def test_only_own_steps_can_be_removed(spark):
+    one, other = Steps(spark, "one"), Steps(spark, "other")
+    one.write("rows", spark.range(3))
+    with pytest.raises(KeyError):
+        other.remove("rows")
+    with pytest.raises(KeyError):
+        other.remove(f"../{one.folder.rsplit('/', 1)[-1]}/rows")
+    assert spark.read.parquet(f"{one.folder}/rows").count() == 3
+
+
 def test_line_groups_against_all_pairs(spark):
     def distance(a, b):
         row = list(range(len(b) + 1))
