@@ -328,6 +328,29 @@ def test_line_groups_against_all_pairs(spark):
     assert kept == {group.index(g) for g in group}
 
 
+def test_distances_by_pieces_are_never_too_low(spark):
+    rng = random.Random(14)
+    pairs = []
+    for words, every in ((6, 3), (40, 9), (40, 2), (300, 12), (300, 1)):
+        line = made_up_line(rng, words)
+        pairs.append((" ".join(line), " ".join("other" if i % every == 1 % every else w for i, w in enumerate(line))))
+    pairs += [("", "one"), ("one", ""), ("same line of text", "same line of text"), ("ab" * 100, "ba" * 100), (prose(1, 80), prose(2, 80))]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    got = rows.select(F.levenshtein("a", "b"), line_dedup._distance_by_pieces(F.col("a"), F.col("b")), F.greatest(F.length("a"), F.length("b"))).collect()
+    assert all(exact <= pieces for exact, pieces, _ in got)
+    # Near copies are told by their pieces alone.
+    assert all(got[i][1] <= 0.2 * got[i][2] for i in (1, 3, 7))
+
+
+def test_long_near_copies_are_compared_quickly(spark):
+    line = made_up_line(random.Random(15), 16000)
+    changed = [w if i % 12 else "other" for i, w in enumerate(line)]
+    rows = spark.createDataFrame([(" ".join(line), " ".join(changed))], "a string, b string")
+    began = time.monotonic()
+    assert rows.where(line_dedup._similar(F.col("a"), F.col("b"))).count() == 1
+    assert time.monotonic() - began < 15
+
+
 def test_leaked_items_are_found_whole_and_paraphrased(spark, odd, empty):
     items = [(i, " ".join(f"{w}{i}{k}" for k, w in enumerate(WORDS)) + ".") for i in range(6)] + [(9, None), (10, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
